@@ -1,0 +1,35 @@
+"""Plain SQL statements of what the jobs compute, for checking them with an independent
+engine (DuckDB) over the same tables registered as views under their names.
+
+Each statement lives in ``sql/<job>.sql``; the shared pieces ``{purchases}`` (valid
+purchase lines) and ``{rank}`` (the list ranking) are written once and spliced in.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _read(name: str) -> str:
+    return resources.files("basketflow.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def statement(name: str) -> str:
+    """The SQL text of job ``name`` with its shared pieces filled in."""
+    text = _read(name)
+    if "{purchases}" in text:
+        text = text.replace("{purchases}", _strip_comments(_read("_purchases")))
+    if "{rank}" in text:
+        text = text.replace("{rank}", _strip_comments(_read("_rank")))
+    return text
+
+
+def names() -> list[str]:
+    """Jobs that have a SQL statement."""
+    folder = resources.files("basketflow.plans").joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
