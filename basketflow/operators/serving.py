@@ -131,7 +131,7 @@ def audit_serving(serving: DataFrame) -> DataFrame:
     per_user = serving.groupBy("site_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(empty.cast("long")).alias("empty"),
-        F.sum((F.col("status") != 1).cast("long")).alias("disabled"))
+        F.sum((~F.col("status").eqNullSafe(1)).cast("long")).alias("disabled"))
     return per_user.groupBy("site_id").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count("user_id").cast("bigint").alias("users"),

@@ -1,8 +1,9 @@
 """Plain SQL statements of what the jobs compute, for checking them with an independent
 engine (DuckDB) over the same tables registered as views under their names.
 
-Each statement lives in ``sql/<job>.sql``; the shared pieces ``{purchases}`` (valid
-purchase lines) and ``{rank}`` (the list ranking) are written once and spliced in.
+Each statement lives in ``sql/<job>.sql``; shared pieces such as ``{purchases}``
+(valid purchase lines) or ``{rank}`` (the list ranking) live in ``sql/_<piece>.sql``
+and are spliced in.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ def _strip_comments(text: str) -> str:
 def statement(name: str) -> str:
     """The SQL text of job ``name`` with its shared pieces filled in."""
     text = _read(name)
-    if "{purchases}" in text:
-        text = text.replace("{purchases}", _strip_comments(_read("_purchases")))
-    if "{rank}" in text:
-        text = text.replace("{rank}", _strip_comments(_read("_rank")))
+    for piece in ("purchases", "rank", "latest_batch", "import", "upsert"):
+        marker = "{" + piece + "}"
+        if marker in text:
+            text = text.replace(marker, _strip_comments(_read("_" + piece)))
     return text
 
 
