@@ -260,3 +260,111 @@ def publish_recommendations_result(spark: SparkSession, tables_dir: str, as_of=N
     lists = serving_ops.last_list_per_user(serving_ops.import_lists(t.list_lines))
     return serving_ops.upsert_serving(t.serving, lists.select("user_id", "recommends"),
                                       _as_of(t, as_of))
+
+
+# ---------------------------------------------------------------- model
+
+
+def build_item_model(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Item-to-next-item model from purchases before ``cutoff`` (default: all time)."""
+    from basketflow.operators import model as model_ops
+    t = Tables(spark, tables_dir)
+    return model_ops.build_item_model(t.shop_orders, t.order_lines, t.products, _stamp(cutoff))
+
+
+def build_item_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bought-together lists per item from the model's top successors."""
+    from basketflow.operators import model as model_ops
+    return model_ops.build_item_lists(Tables(spark, tables_dir).item_model)
+
+
+def model_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-SKU profile of the item model."""
+    from basketflow.operators import model as model_ops
+    return model_ops.model_profile(Tables(spark, tables_dir).item_model)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _order_days(t: Tables, first_day, last_day) -> tuple[dt.date, dt.date]:
+    first_day, last_day = _date(first_day), _date(last_day)
+    if first_day is None or last_day is None:
+        a, b = defaults.order_run_days(t.shop_orders)
+        first_day, last_day = first_day or a, last_day or b
+    return first_day, last_day
+
+
+def _history_days(t: Tables, first_day, last_day) -> tuple[dt.date, dt.date]:
+    first_day, last_day = _date(first_day), _date(last_day)
+    if first_day is None or last_day is None:
+        a, b = defaults.history_date_span(t.candidate_history)
+        first_day, last_day = first_day or a, last_day or b
+    return first_day, last_day
+
+
+def late_order_report(spark: SparkSession, tables_dir: str, run_time: dt.time = config.RUN_TIME) -> DataFrame:
+    """Per order date, orders that reached the feed only after their nightly run."""
+    from basketflow.operators import reports
+    return reports.late_order_report(Tables(spark, tables_dir).shop_orders, run_time)
+
+
+def daily_order_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order date: orders, kept orders, valid purchase lines and buyers."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    return reports.daily_order_funnel(t.shop_orders, t.order_lines, t.products)
+
+
+def list_coverage(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """Per run date, the share of customers with a basket who got candidates; default:
+    every run date whose window holds orders."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    a, b = _order_days(t, first_day, last_day)
+    return reports.list_coverage(spark, t.shop_orders, t.order_lines, t.products, t.item_model, a, b)
+
+
+def item_exposure(spark: SparkSession, tables_dir: str, begin=None, end=None) -> DataFrame:
+    """How often each item is listed, ranked first, and its mean rank; default: the
+    whole history."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    b, e = _history_range(t, begin, end)
+    return reports.item_exposure(rank_ops.ranked_items(t.candidate_history, b, e))
+
+
+def history_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory of the candidate batches in the history."""
+    from basketflow.operators import reports
+    return reports.history_batches(Tables(spark, tables_dir).candidate_history)
+
+
+def evaluate_list_hits(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                       horizon_days: int = 7) -> DataFrame:
+    """Per run date, the share of listed customers who bought a listed item within the
+    horizon; default: every run date of the history."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    return reports.evaluate_list_hits(t.candidate_history, t.shop_orders, t.order_lines,
+                                      t.products, a, b, horizon_days)
+
+
+def list_churn(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """Per run date, listed customers seen the day before and lists that changed."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    return reports.list_churn(t.candidate_history, a, b)
+
+
+def support_threshold_sweep(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                            horizon_days: int = 7,
+                            thresholds: tuple[int, ...] = (50, 100, 200, 300, 500, 1000)) -> DataFrame:
+    """Offline hit rate of the daily lists per candidate support threshold."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    return reports.support_threshold_sweep(spark, t.candidate_history, t.shop_orders, t.order_lines,
+                                           t.products, a, b, horizon_days, thresholds)

@@ -22,7 +22,7 @@ def _strip_comments(text: str) -> str:
 def statement(name: str) -> str:
     """The SQL text of job ``name`` with its shared pieces filled in."""
     text = _read(name)
-    for piece in ("purchases", "rank", "latest_batch", "import", "upsert"):
+    for piece in ("daily_rank", "hits", "purchases", "rank", "latest_batch", "import", "upsert"):
         marker = "{" + piece + "}"
         if marker in text:
             text = text.replace(marker, _strip_comments(_read("_" + piece)))
