@@ -368,3 +368,81 @@ def support_threshold_sweep(spark: SparkSession, tables_dir: str, first_day=None
     a, b = _history_days(t, first_day, last_day)
     return reports.support_threshold_sweep(spark, t.candidate_history, t.shop_orders, t.order_lines,
                                            t.products, a, b, horizon_days, thresholds)
+
+
+# ---------------------------------------------------------------- validation of inputs
+
+
+def ingest_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned order feed: one row per usable order id."""
+    from basketflow.operators import ingest
+    clean, _ = ingest.clean_shop_orders(Tables(spark, tables_dir).shop_orders)
+    return clean
+
+
+def ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line tagged with the first reason it cannot be used, or NULL."""
+    from basketflow.operators import ingest
+    t = Tables(spark, tables_dir)
+    return ingest.tag_order_lines(t.order_lines, t.shop_orders, t.products)
+
+
+def ingest_item_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item model row with the first problem found, or NULL."""
+    from basketflow.operators import ingest
+    t = Tables(spark, tables_dir)
+    return ingest.check_item_model(t.item_model, t.products)
+
+
+# ---------------------------------------------------------------- approximate monitoring
+
+
+def approx_item_reach(spark: SparkSession, tables_dir: str, begin=None, end=None) -> DataFrame:
+    """Approximate distinct customers per candidate item; default: the whole history."""
+    from basketflow.operators import approx
+    t = Tables(spark, tables_dir)
+    b, e = _history_range(t, begin, end)
+    return approx.approx_item_reach(t.candidate_history, b, e)
+
+
+def approx_daily_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct buyers per order date among valid purchase lines."""
+    from basketflow.operators import approx
+    t = Tables(spark, tables_dir)
+    return approx.approx_daily_buyers(
+        purch_ops.purchase_lines(t.shop_orders, t.order_lines, t.products))
+
+
+def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate weight quantiles per batch date."""
+    from basketflow.operators import approx
+    return approx.approx_weight_quantiles(Tables(spark, tables_dir).candidate_history)
+
+
+def approx_top_items(spark: SparkSession, tables_dir: str, begin=None, end=None, k: int = 100) -> DataFrame:
+    """The most frequent candidate items of the range; default: the whole history."""
+    from basketflow.operators import approx
+    t = Tables(spark, tables_dir)
+    b, e = _history_range(t, begin, end)
+    return approx.approx_top_items(t.candidate_history, b, e, k)
+
+
+# ---------------------------------------------------------------- graph views of the model
+
+
+def two_hop_next_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best two-hop successors per SKU over the pruned model."""
+    from basketflow.operators import graph
+    return graph.two_hop_next_items(Tables(spark, tables_dir).item_model)
+
+
+def item_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of items linked by pruned model edges."""
+    from basketflow.operators import graph
+    return graph.item_graph_components(spark, Tables(spark, tables_dir).item_model)
+
+
+def item_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random-walk importance of every item of the pruned model."""
+    from basketflow.operators import graph
+    return graph.item_rank(spark, Tables(spark, tables_dir).item_model)
