@@ -446,3 +446,165 @@ def item_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random-walk importance of every item of the pruned model."""
     from basketflow.operators import graph
     return graph.item_rank(spark, Tables(spark, tables_dir).item_model)
+
+
+# ---------------------------------------------------------------- jobs that write
+
+
+def _inputs(t: Tables):
+    from basketflow.plans.pipelines import Inputs
+    return Inputs(t.shop_orders, t.order_lines, t.products, t.item_model)
+
+
+def _work_history(spark: SparkSession, t: Tables, history_path: str | None):
+    """The history store to work on: ``history_path`` if given, else a copy of the
+    folder's candidate history in a fresh shared work folder."""
+    from basketflow.sources.history import CandidateHistory
+    from basketflow.sources.tables import shared_work_dir
+    if history_path is not None:
+        return CandidateHistory(spark, history_path)
+    return CandidateHistory.create(spark, shared_work_dir(spark, "history"), t.candidate_history)
+
+
+def _work_serving(spark: SparkSession, t: Tables, serving_root: str | None):
+    from basketflow.sources.serving_store import ServingSnapshots
+    from basketflow.sources.tables import shared_work_dir
+    if serving_root is not None:
+        return ServingSnapshots(spark, serving_root)
+    store = ServingSnapshots(spark, shared_work_dir(spark, "serving"))
+    store.publish(t.serving)
+    return store
+
+
+def generate_candidates(spark: SparkSession, tables_dir: str, as_of=None,
+                        history_path: str | None = None) -> DataFrame:
+    """Nightly run: generate the batch of ``as_of`` (default: catch-up run), append it to
+    the candidate history at ``history_path`` (default: a new history in a fresh work
+    folder) and return the appended batch."""
+    from basketflow.plans import pipelines
+    from basketflow.sources.history import CandidateHistory
+    from basketflow.sources.tables import shared_work_dir
+    t = Tables(spark, tables_dir)
+    history = CandidateHistory(spark, history_path or shared_work_dir(spark, "history"))
+    return pipelines.append_nightly_batch(_inputs(t), history, _as_of(t, as_of),
+                                          shared_work_dir(spark, "stage"))
+
+
+def append_candidates(spark: SparkSession, tables_dir: str, as_of=None,
+                      history_path: str | None = None) -> DataFrame:
+    """The history, with ``batch_date``, after appending the batch of ``as_of``."""
+    from basketflow.plans import pipelines
+    from basketflow.sources.tables import shared_work_dir
+    t = Tables(spark, tables_dir)
+    history = _work_history(spark, t, history_path)
+    pipelines.append_nightly_batch(_inputs(t), history, _as_of(t, as_of),
+                                   shared_work_dir(spark, "stage"))
+    return history.read(with_partition=True)
+
+
+def rerun_candidates_day(spark: SparkSession, tables_dir: str, as_of=None,
+                         history_path: str | None = None) -> DataFrame:
+    """The history after replacing the run day of ``as_of`` with a fresh batch."""
+    from basketflow.plans import pipelines
+    t = Tables(spark, tables_dir)
+    history = _work_history(spark, t, history_path)
+    pipelines.rerun_day(_inputs(t), history, _as_of(t, as_of))
+    return history.read()
+
+
+def backfill_candidates(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                        run_time: dt.time = config.RUN_TIME,
+                        history_path: str | None = None) -> DataFrame:
+    """The history after regenerating every run day of the range (default: every run
+    day whose window holds orders)."""
+    from basketflow.plans import pipelines
+    t = Tables(spark, tables_dir)
+    a, b = _order_days(t, first_day, last_day)
+    history = _work_history(spark, t, history_path)
+    pipelines.backfill(_inputs(t), history, a, b, run_time)
+    return history.read()
+
+
+def resume_missing_batches(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                           run_time: dt.time = config.RUN_TIME,
+                           history_path: str | None = None) -> DataFrame:
+    """The rows appended for run days of the range that had no batch (default range: the
+    history's first to last run day)."""
+    from basketflow.plans import pipelines
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    history = _work_history(spark, t, history_path)
+    return pipelines.resume_missing(_inputs(t), history, a, b, run_time)
+
+
+def replay_daily_runs(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                      run_time: dt.time = config.RUN_TIME) -> DataFrame:
+    """Every nightly batch of the range as the feed looked at each run's stamp."""
+    t = Tables(spark, tables_dir)
+    a, b = _order_days(t, first_day, last_day)
+    return nightly.generate_for_run_days(t.shop_orders, t.order_lines, t.products, t.item_model,
+                                         a, b, run_time, only_arrived=True)
+
+
+def delete_time_range(spark: SparkSession, tables_dir: str, begin=None, end=None,
+                      history_path: str | None = None) -> DataFrame:
+    """The history after removing rows stamped in ``[begin, end)`` (default: the newest
+    run day)."""
+    t = Tables(spark, tables_dir)
+    if begin is None and end is None:
+        _, last = defaults.history_date_span(t.candidate_history)
+        begin, end = last, last + dt.timedelta(days=1)
+    history = _work_history(spark, t, history_path)
+    history.delete_time_range(_stamp(begin), _stamp(end))
+    return history.read()
+
+
+def compact_candidate_history(spark: SparkSession, tables_dir: str,
+                              history_path: str | None = None) -> DataFrame:
+    """The history after dropping rows no ranking can use."""
+    from basketflow.plans import pipelines
+    t = Tables(spark, tables_dir)
+    history = _work_history(spark, t, history_path)
+    pipelines.compact(history)
+    return history.read()
+
+
+def export_lists(spark: SparkSession, tables_dir: str, begin=None, end=None,
+                 lists_root: str | None = None) -> DataFrame:
+    """The lines of the list folder written for ``[begin, end)`` (default: the whole
+    history), read back."""
+    from basketflow.sources import list_files
+    from basketflow.sources.tables import shared_work_dir
+    t = Tables(spark, tables_dir)
+    b, e = _history_range(t, begin, end)
+    root = lists_root or shared_work_dir(spark, "lists")
+    folder = list_files.export_lists(spark, rank_ops.rank_recommendations(t.candidate_history, b, e),
+                                     root, b, e)
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
+def publish_recommendations(spark: SparkSession, tables_dir: str, as_of=None,
+                            serving_root: str | None = None) -> DataFrame:
+    """The new serving snapshot after publishing the list lines, stamped ``as_of``
+    (default: the catch-up run of the order feed); rejected lines are kept aside."""
+    from basketflow.plans import pipelines
+    from basketflow.sources.tables import shared_work_dir
+    t = Tables(spark, tables_dir)
+    snapshots = _work_serving(spark, t, serving_root)
+    return pipelines.publish_lists(t.list_lines, snapshots, _as_of(t, as_of),
+                                   shared_work_dir(spark, "rejects"))
+
+
+def daily_recommendation_run(spark: SparkSession, tables_dir: str, as_of=None,
+                             history_path: str | None = None, serving_root: str | None = None,
+                             lists_root: str | None = None) -> DataFrame:
+    """One whole night (default: the catch-up run): candidates appended, the run day
+    ranked and exported, lists published; returns the new serving snapshot."""
+    from basketflow.plans import pipelines
+    from basketflow.sources.tables import shared_work_dir
+    t = Tables(spark, tables_dir)
+    history = _work_history(spark, t, history_path)
+    snapshots = _work_serving(spark, t, serving_root)
+    return pipelines.daily_run(spark, _inputs(t), history, snapshots,
+                               lists_root or shared_work_dir(spark, "lists"), _as_of(t, as_of),
+                               shared_work_dir(spark, "stage"))

@@ -31,14 +31,16 @@ def generate_candidates(orders: DataFrame, lines: DataFrame, products: DataFrame
 def generate_for_run_days(orders: DataFrame, lines: DataFrame, products: DataFrame,
                           model: DataFrame, first_day: dt.date | None, last_day: dt.date | None,
                           run_time: dt.time = config.RUN_TIME, only_arrived: bool = False,
-                          cfg: config.RecommendConfig = config.DEFAULTS) -> DataFrame:
+                          cfg: config.RecommendConfig = config.DEFAULTS,
+                          only_days: list[dt.date] | None = None) -> DataFrame:
     """The batches of every nightly run from ``first_day`` to ``last_day``, in one job.
 
     With a one-day lookback each order feeds exactly one run, the one of the day after
     it was created, so all runs are computed together by keying baskets on the run
     stamp instead of looping over days. ``only_arrived`` keeps an order row only when it
     reached the feed (``ingested_at``) before its run's stamp, which replays what each
-    night actually saw. A missing bound is open.
+    night actually saw. ``only_days`` restricts the runs to the listed run days. A missing
+    bound is open.
     """
     if cfg.lookback_days != 1:
         raise ValueError("multi-day batches need a one-day lookback; run nights one by one")
@@ -47,6 +49,8 @@ def generate_for_run_days(orders: DataFrame, lines: DataFrame, products: DataFra
     end = None if last_day is None else as_date(last_day).cast("timestamp_ntz")
     o = (orders.filter(in_range(F.col("created_at"), begin, end))
          .withColumn("run_at", run_stamp(run_date, run_time)))
+    if only_days is not None:
+        o = o.filter(run_date.isin([as_date(d) for d in only_days]))
     if only_arrived:
         o = o.filter(F.col("ingested_at") < F.col("run_at"))
     purchases = purchase_lines(o, lines, products, cfg=cfg, extra_order_columns=("run_at",))

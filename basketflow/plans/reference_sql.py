@@ -11,6 +11,10 @@ from __future__ import annotations
 from importlib import resources
 
 
+PIECES = ("catch_up_batch", "run_batches", "run_purchases", "daily_rank", "hits", "purchases",
+          "rank", "latest_batch", "import", "upsert")
+
+
 def _read(name: str) -> str:
     return resources.files("basketflow.plans").joinpath("sql", f"{name}.sql").read_text()
 
@@ -22,10 +26,11 @@ def _strip_comments(text: str) -> str:
 def statement(name: str) -> str:
     """The SQL text of job ``name`` with its shared pieces filled in."""
     text = _read(name)
-    for piece in ("daily_rank", "hits", "purchases", "rank", "latest_batch", "import", "upsert"):
-        marker = "{" + piece + "}"
-        if marker in text:
-            text = text.replace(marker, _strip_comments(_read("_" + piece)))
+    for _ in range(3):
+        for piece in PIECES:
+            marker = "{" + piece + "}"
+            if marker in text:
+                text = text.replace(marker, _strip_comments(_read("_" + piece)))
     return text
 
 
