@@ -1,0 +1,36 @@
+"""Per-key state kept by the streaming jobs, as Arrow bytes inside Spark's state store."""
+
+from __future__ import annotations
+
+import pandas as pd
+import pyarrow as pa
+
+
+def to_bytes(pdf: pd.DataFrame) -> bytes:
+    """Lossless Arrow IPC encoding of a small pandas frame."""
+    table = pa.Table.from_pandas(pdf.reset_index(drop=True), preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_all().to_pandas()
+
+
+def latest_rows(pdf: pd.DataFrame, time_col: str, state_latest: pd.Timestamp | None,
+                state_rows: pd.DataFrame | None) -> tuple[pd.Timestamp, pd.DataFrame] | None:
+    """Merge a key's new rows into its remembered rows at the latest time.
+
+    Rows newer than the remembered time replace them, rows at the same time join them,
+    and older rows change nothing (``None``).
+    """
+    m = pdf[time_col].max()
+    rows = pdf[pdf[time_col] == m]
+    if state_latest is not None:
+        if m < state_latest:
+            return None
+        if m == state_latest:
+            rows = pd.concat([state_rows, rows], ignore_index=True)
+    return m, rows
