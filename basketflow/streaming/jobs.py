@@ -30,6 +30,7 @@ from basketflow.streaming.common import epoch_writer, event_time, latest_per_key
 PURCHASE_DDL = ("order_id bigint, customer_id bigint, created_at timestamp_ntz, sku bigint, "
                 "name string, quantity double, amount double, net_amount double, source int")
 BASKET_STATE_DDL = "latest timestamp_ntz, rows binary"
+_CREATED = PURCHASE_COLUMNS.index("created_at")
 
 
 def _stream_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame,
@@ -42,18 +43,17 @@ def _stream_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame,
     return o.join(li, "order_id").join(p, "sku").select(*PURCHASE_COLUMNS, *extra)
 
 
-def _merge_basket(pdfs: Iterator[pd.DataFrame], state: GroupState):
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if pdf.empty:
+def _merge_basket(rows: list[tuple], state: GroupState) -> list[tuple] | None:
+    """Fold a key's new purchase rows into its remembered basket; the new basket or None."""
+    if not rows:
         return None
-    latest, rows = (state.get if state.exists else (None, None))
-    merged = st.latest_rows(pdf, "created_at", None if latest is None else pd.Timestamp(latest),
-                            None if rows is None else st.from_bytes(rows))
+    latest, packed = (state.get if state.exists else (None, None))
+    merged = st.latest_rows(rows, _CREATED, None if latest is None else pd.Timestamp(latest),
+                            None if packed is None else st.unpack(packed))
     if merged is None:
         return None
     m, basket = merged
-    basket = basket[list(PURCHASE_COLUMNS)]
-    state.update((m.to_pydatetime(), st.to_bytes(basket)))
+    state.update((pd.Timestamp(m).to_pydatetime(), st.pack(basket)))
     return basket
 
 
@@ -68,9 +68,9 @@ def latest_baskets(spark: SparkSession, orders: DataFrame, lines: DataFrame, pro
     most recently emitted basket.
     """
     def update(key, pdfs, state: GroupState):
-        basket = _merge_basket(pdfs, state)
+        basket = _merge_basket(st.rows_of(pdfs, PURCHASE_COLUMNS), state)
         if basket is not None:
-            yield basket
+            yield st.frame(basket, PURCHASE_COLUMNS)
 
     purchases = _stream_purchases(orders, lines, products, cfg)
     out = purchases.groupBy("customer_id").applyInPandasWithState(
@@ -104,14 +104,14 @@ def daily_candidates(spark: SparkSession, orders: DataFrame, lines: DataFrame, p
         if pd.isna(key[0]):
             return
         if state.hasTimedOut:
-            _, rows = state.get
-            basket = st.from_bytes(rows)
+            _, packed = state.get
             state.remove()
-            basket["run_at"] = key[0]
-            yield basket[[*PURCHASE_COLUMNS, "run_at"]]
+            basket = st.frame(st.unpack(packed), PURCHASE_COLUMNS)
+            basket["run_at"] = pd.Timestamp(key[0])
+            yield basket
             return
-        _merge_basket((p[list(PURCHASE_COLUMNS)] for p in pdfs), state)
-        state.setTimeoutTimestamp(utc_millis(key[0]))
+        _merge_basket(st.rows_of(pdfs, PURCHASE_COLUMNS), state)
+        state.setTimeoutTimestamp(utc_millis(pd.Timestamp(key[0]).to_pydatetime()))
 
     released = purchases.groupBy("run_at", "customer_id").applyInPandasWithState(
         release, PURCHASE_DDL + ", run_at timestamp_ntz", BASKET_STATE_DDL, "append",
@@ -200,22 +200,25 @@ def ranked_lists(spark: SparkSession, history: DataFrame, out_path: str, checkpo
                     damped_weight(F.col("score"), F.col("support"), cfg.support_threshold).alias("weight")))
 
     def update(key, pdfs, state: GroupState):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
+        rows = st.rows_of(pdfs, ["next_sku", "updated_at", "weight"])
+        if not rows:
             return
-        newest, items = state.get if state.exists else (None, None)
-        merged = st.latest_rows(pdf, "updated_at", None if newest is None else pd.Timestamp(newest),
-                                None if items is None else st.from_bytes(items))
+        newest, packed = state.get if state.exists else (None, None)
+        known = None if packed is None else [(sku, None, w) for sku, w in st.unpack(packed).items()]
+        merged = st.latest_rows(rows, 1, None if newest is None else pd.Timestamp(newest), known)
         if merged is None:
             return
         m, cand = merged
-        cand = cand[["next_sku", "weight"]].copy()
-        cand["is_null"] = cand["weight"].isna()
-        cand = (cand.sort_values(["next_sku", "is_null", "weight"], ascending=[True, False, False])
-                .drop_duplicates("next_sku"))
-        state.update((m.to_pydatetime(), st.to_bytes(cand[["next_sku", "weight"]])))
-        top = cand.sort_values(["is_null", "weight", "next_sku"], ascending=[False, False, True]).head(k)
-        text = ",".join(str(int(x)) for x in top["next_sku"])
+        best: dict[int, float | None] = {}
+        for sku, _, w in cand:
+            w = None if w is None or w != w else float(w)
+            if sku not in best:
+                best[sku] = w
+            elif best[sku] is not None and (w is None or w > best[sku]):
+                best[sku] = w
+        state.update((pd.Timestamp(m).to_pydatetime(), st.pack(best)))
+        order = sorted(best.items(), key=lambda kv: (kv[1] is not None, -(kv[1] or 0.0), kv[0]))
+        text = ",".join(str(int(sku)) for sku, _ in order[:k])
         yield pd.DataFrame({"customer_id": [key[0]], "recommends": [text]})
 
     out = rows.groupBy("customer_id").applyInPandasWithState(

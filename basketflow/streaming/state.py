@@ -1,36 +1,51 @@
-"""Per-key state kept by the streaming jobs, as Arrow bytes inside Spark's state store."""
+"""Per-key state kept by the streaming jobs inside Spark's state store.
+
+A key's state is small (one basket, or one batch's items), so it is kept as pickled
+Python rows in a binary state column; that keeps the per-key cost of a micro-batch to
+microseconds instead of building data frames for every key.
+"""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable, Iterator
+
 import pandas as pd
-import pyarrow as pa
 
 
-def to_bytes(pdf: pd.DataFrame) -> bytes:
-    """Lossless Arrow IPC encoding of a small pandas frame."""
-    table = pa.Table.from_pandas(pdf.reset_index(drop=True), preserve_index=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+def pack(value) -> bytes:
+    return pickle.dumps(value, protocol=pickle.HIGHEST_PROTOCOL)
+
 
+def unpack(data: bytes):
+    return pickle.loads(data)
 
-def from_bytes(data: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(data).read_all().to_pandas()
 
+def rows_of(pdfs: Iterator[pd.DataFrame], columns: Iterable[str]) -> list[tuple]:
+    """The rows of a key's input frames as plain tuples in ``columns`` order."""
+    cols = list(columns)
+    out: list[tuple] = []
+    for pdf in pdfs:
+        if len(pdf):
+            out.extend(pdf[cols].itertuples(index=False, name=None))
+    return out
 
-def latest_rows(pdf: pd.DataFrame, time_col: str, state_latest: pd.Timestamp | None,
-                state_rows: pd.DataFrame | None) -> tuple[pd.Timestamp, pd.DataFrame] | None:
+
+def latest_rows(rows: list[tuple], time_pos: int, state_latest, state_rows: list[tuple] | None):
     """Merge a key's new rows into its remembered rows at the latest time.
 
-    Rows newer than the remembered time replace them, rows at the same time join them,
-    and older rows change nothing (``None``).
+    Returns ``(latest, rows)``: rows newer than the remembered time replace them, rows at
+    the same time join them; ``None`` when only older rows arrived.
     """
-    m = pdf[time_col].max()
-    rows = pdf[pdf[time_col] == m]
+    m = max(r[time_pos] for r in rows)
+    newest = [r for r in rows if r[time_pos] == m]
     if state_latest is not None:
         if m < state_latest:
             return None
         if m == state_latest:
-            rows = pd.concat([state_rows, rows], ignore_index=True)
-    return m, rows
+            newest = list(state_rows or []) + newest
+    return m, newest
+
+
+def frame(rows: list[tuple], columns: Iterable[str]) -> pd.DataFrame:
+    return pd.DataFrame.from_records(rows, columns=list(columns))
