@@ -108,8 +108,9 @@ class CandidateHistory:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
             cols = ", ".join(f"`{c}`" for c in CANDIDATE_COLUMNS)
             for d in days:
-                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = DATE'{d.isoformat()}') "
-                          f"SELECT {cols} FROM {empty}")
+                spec = f"PARTITION ({PARTITION} = DATE'{d.isoformat()}')"
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec}")
+                spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {cols} FROM {empty}")
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             spark.sql(f"DROP TABLE IF EXISTS {name}")
