@@ -28,16 +28,16 @@ def top_next_items(model: DataFrame, k: int = config.SUCCESSORS_PER_SKU) -> Data
             .filter(F.col("rank") <= k))
 
 
-def expand_candidates(baskets: DataFrame, top_model: DataFrame) -> DataFrame:
+def expand_candidates(baskets: DataFrame, top_model: DataFrame, model: DataFrame | None = None) -> DataFrame:
     """Inner many-to-many join of basket lines to the pruned model on SKU.
 
     Repeated basket lines repeat their candidates and a just-bought SKU may be its own
     candidate. The pruned model holds at most ``k`` rows per catalog SKU, so it is
-    broadcast when its size check passes; that keeps a SKU on a large share of all
-    baskets from skewing a shuffle join.
+    broadcast when its size check passes (counted on the unpruned ``model`` when given);
+    that keeps a SKU on a large share of all baskets from skewing a shuffle join.
     """
-    model = broadcast_if_bounded(top_model.select(*MODEL_COLUMNS))
-    return baskets.join(model, "sku")
+    pruned = broadcast_if_bounded(top_model.select(*MODEL_COLUMNS), bound=model)
+    return baskets.join(pruned, "sku")
 
 
 def stamp_candidates(joined: DataFrame, as_of: Column | object) -> DataFrame:

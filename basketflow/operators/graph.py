@@ -38,7 +38,8 @@ def two_hop_next_items(model: DataFrame, k: int = config.SUCCESSORS_PER_SKU) ->
            .select("sku", "next_sku", "score"))
     first = top.select(F.col("sku").alias("a"), F.col("next_sku").alias("b"), F.col("score").alias("s1"))
     second = broadcast_if_bounded(
-        top.select(F.col("sku").alias("b"), F.col("next_sku").alias("c"), F.col("score").alias("s2")))
+        top.select(F.col("sku").alias("b"), F.col("next_sku").alias("c"), F.col("score").alias("s2")),
+        bound=model)
     direct = top.select(F.col("sku").alias("a"), F.col("next_sku").alias("c"))
     paths = (first.join(second, "b")
              .filter(F.col("c") != F.col("a"))

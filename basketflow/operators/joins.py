@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 5_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                         bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small side it is
-    meant for. Beyond the limit the side is returned unmarked and Spark plans a
-    shuffle join, where adaptive execution splits skewed keys.
+    The check counts at most ``max_rows + 1`` rows of ``bound`` (by default ``df``
+    itself); pass the table ``df`` is derived from when that is cheaper to count, such as
+    a Parquet table whose count comes from file footers. Beyond the limit the side is
+    returned unmarked and Spark plans a shuffle join, where adaptive execution splits
+    skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

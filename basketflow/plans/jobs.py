@@ -109,7 +109,7 @@ def expand_candidates(spark: SparkSession, tables_dir: str, begin=None, end=None
     t = Tables(spark, tables_dir)
     baskets = purch_ops.latest_basket(purch_ops.purchase_lines(
         t.shop_orders, t.order_lines, t.products, _stamp(begin), _stamp(end)))
-    joined = cand_ops.expand_candidates(baskets, cand_ops.top_next_items(t.item_model))
+    joined = cand_ops.expand_candidates(baskets, cand_ops.top_next_items(t.item_model), t.item_model)
     return joined.select("customer_id", "order_id", "sku", "name", "support", "not_last_count",
                          "next_sku", "next_name", "frequency", "score")
 
@@ -128,7 +128,7 @@ def recommend_next_purchases(spark: SparkSession, tables_dir: str, begin=None, e
     t = Tables(spark, tables_dir)
     baskets = purch_ops.latest_basket(purch_ops.purchase_lines(
         t.shop_orders, t.order_lines, t.products, _stamp(begin), _stamp(end)))
-    joined = cand_ops.expand_candidates(baskets, cand_ops.top_next_items(t.item_model))
+    joined = cand_ops.expand_candidates(baskets, cand_ops.top_next_items(t.item_model), t.item_model)
     return rank_ops.rank_recommendations(cand_ops.stamp_candidates(joined, "1970-01-01"))
 
 

@@ -24,7 +24,7 @@ def generate_candidates(orders: DataFrame, lines: DataFrame, products: DataFrame
     begin, end = previous_days_window(as_of, cfg.lookback_days)
     purchases = purchase_lines(orders, lines, products, begin, end, cfg)
     baskets = latest_basket(purchases)
-    joined = expand_candidates(baskets, top_next_items(model, cfg.successors_per_sku))
+    joined = expand_candidates(baskets, top_next_items(model, cfg.successors_per_sku), model)
     return stamp_candidates(joined, as_of)
 
 
@@ -55,5 +55,5 @@ def generate_for_run_days(orders: DataFrame, lines: DataFrame, products: DataFra
         o = o.filter(F.col("ingested_at") < F.col("run_at"))
     purchases = purchase_lines(o, lines, products, cfg=cfg, extra_order_columns=("run_at",))
     baskets = latest_basket(purchases, by=("run_at",))
-    joined = expand_candidates(baskets, top_next_items(model, cfg.successors_per_sku))
+    joined = expand_candidates(baskets, top_next_items(model, cfg.successors_per_sku), model)
     return stamp_candidates(joined, F.col("run_at"))

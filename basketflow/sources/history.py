@@ -32,6 +32,12 @@ def with_batch_date(rows: DataFrame) -> DataFrame:
     return rows.select(*CANDIDATE_COLUMNS, F.to_date("updated_at").alias(PARTITION))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows grouped for a partitioned write: adaptive execution sizes the write tasks and
+    keeps each day's rows in few files, splitting a large day over several tasks."""
+    return rows.hint("rebalance", PARTITION)
+
+
 def _ddl() -> str:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.CANDIDATES.fields)
     return f"{cols}, `{PARTITION}` date"
@@ -58,15 +64,16 @@ class CandidateHistory:
 
     def append(self, batch: DataFrame) -> None:
         """Append a batch as it is: no duplicate check, so a rerun appends again."""
-        with_batch_date(batch).write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        _by_day(with_batch_date(batch)).write.mode("append").partitionBy(PARTITION).parquet(self.path)
 
     def rewrite_days(self, days: Iterable[dt.date],
                      rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions of ``days`` by ``rewrite(their current rows)``.
 
         ``rewrite`` returns the complete new content of those days (history columns);
-        rows it returns for other days are an error. The new content is staged first,
-        so a failure before the swap leaves the history as it was.
+        rows for other days are never written. The new content is staged first, so a
+        failure before the swap leaves the history as it was; the swap moves whole
+        partitions with Spark's dynamic partition overwrite.
         """
         days = sorted(set(days))
         if not days:
@@ -76,17 +83,14 @@ class CandidateHistory:
             if fs.exists(self.spark, self.path) else None
         old = current.drop(PARTITION) if current is not None else \
             self.spark.createDataFrame([], schemas.CANDIDATES)
-        new = with_batch_date(rewrite(old))
+        new = with_batch_date(rewrite(old)).filter(F.col(PARTITION).isin(day_lits))
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         try:
-            new.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-            staged = self.spark.read.schema(HISTORY_SCHEMA).parquet(staging)
-            stray = staged.filter(~F.col(PARTITION).isin(day_lits) | F.col(PARTITION).isNull())
-            if stray.limit(1).count():
-                raise ValueError("rewrite returned rows outside the partitions being replaced")
+            _by_day(new).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
             filled = {dt.date.fromisoformat(n.split("=", 1)[1])
                       for n in fs.list_dirs(self.spark, staging) if n.startswith(PARTITION + "=")}
             if filled:
+                staged = self.spark.read.schema(HISTORY_SCHEMA).parquet(staging)
                 (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(PARTITION).parquet(self.path))
             emptied = [d for d in days if d not in filled]

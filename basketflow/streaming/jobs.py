@@ -117,7 +117,7 @@ def daily_candidates(spark: SparkSession, orders: DataFrame, lines: DataFrame, p
         release, PURCHASE_DDL + ", run_at timestamp_ntz", BASKET_STATE_DDL, "append",
         GroupStateTimeout.EventTimeTimeout)
     top = broadcast_if_bounded(top_next_items(model, cfg.successors_per_sku).select(
-        "sku", "support", "not_last_count", "next_sku", "next_name", "frequency", "score"))
+        "sku", "support", "not_last_count", "next_sku", "next_name", "frequency", "score"), bound=model)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = stamp_candidates(batch.join(top, "sku"), F.col("run_at"))
