@@ -608,3 +608,25 @@ def daily_recommendation_run(spark: SparkSession, tables_dir: str, as_of=None,
     return pipelines.daily_run(spark, _inputs(t), history, snapshots,
                                lists_root or shared_work_dir(spark, "lists"), _as_of(t, as_of),
                                shared_work_dir(spark, "stage"))
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def learn_next_item_model(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Learned top-20 successors per SKU from purchase sequences (default: all time)."""
+    from basketflow.operators import learn
+    t = Tables(spark, tables_dir)
+    return learn.learn_next_item_model(t.shop_orders, t.order_lines, t.products, _stamp(cutoff))
+
+
+def train_candidate_reranker(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                             split_day=None, horizon_days: int = 7) -> DataFrame:
+    """Listed items of the later run days scored by a reranker trained on earlier days
+    (default: the history's run days, split after four fifths of them)."""
+    from basketflow.operators import learn
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    split = _date(split_day) or a + dt.timedelta(days=(b - a).days * 4 // 5)
+    return learn.train_candidate_reranker(t.candidate_history, t.shop_orders, t.order_lines, t.products,
+                                          a, b, split, horizon_days)
