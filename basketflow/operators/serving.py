@@ -82,6 +82,9 @@ def upsert_serving(serving: DataFrame, lists: DataFrame, as_of,
     Every row of a listed user, on any site and with any status, gets the new list and
     ``update_date = as_of``; a listed user without rows gets one row on the default
     site with the active status; every other row stays as it was, repeats included.
+    A night's lists are usually far smaller than serving: adaptive execution then
+    broadcasts them into both joins, so the serving table is read once and never
+    shuffled; only the listed users' ids are de-duplicated.
     """
     stamp = as_timestamp(as_of)
     incoming = lists.select("user_id", F.col("recommends").alias("new_list"),
@@ -91,7 +94,9 @@ def upsert_serving(serving: DataFrame, lists: DataFrame, as_of,
         F.when(F.col("hit"), F.col("new_list")).otherwise(F.col("recommends")).alias("recommends"),
         "status",
         F.when(F.col("hit"), stamp).otherwise(F.col("update_date")).alias("update_date"))
-    new_users = lists.join(serving.select("user_id").distinct(), "user_id", "left_anti").select(
+    known = (serving.select("user_id").join(lists.select("user_id"), "user_id", "left_semi")
+             .distinct())
+    new_users = lists.join(known, "user_id", "left_anti").select(
         F.lit(cfg.new_user_site_id).cast("int").alias("site_id"), "user_id", "recommends",
         F.lit(cfg.new_user_status).cast("int").alias("status"), stamp.alias("update_date"))
     return kept.unionByName(new_users)
