@@ -196,3 +196,29 @@ def list_churn(history: DataFrame, first_day: dt.date, last_day: dt.date) -> Dat
     return agg.select("run_date", F.col("listed").cast("bigint"), F.col("repeat").cast("bigint"),
                       F.col("changed").cast("bigint"),
                       (F.col("listed") - F.col("repeat")).cast("bigint").alias("new_customers"))
+
+
+def list_diversity(history: DataFrame, first_day: dt.date, last_day: dt.date,
+                   top_items: int = 10) -> DataFrame:
+    """Per run date with lists: listed customers, list slots (listed items, one per
+    customer and item), distinct items, the distinct share of slots, and the share of
+    slots taken by the ``top_items`` most listed items (ties to the smaller id).
+
+    Slot counts per ``(run_date, item)`` are partial aggregates, so an item on most
+    lists costs one row per task; the top items of a day are a per-task group limit.
+    """
+    ranked = daily_ranked_items(history, first_day, last_day)
+    per_item = ranked.groupBy("run_date", "next_sku").agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("rank") == 1).cast("long")).alias("firsts"))
+    per_day = per_item.groupBy("run_date").agg(
+        F.sum("firsts").alias("listed"), F.sum("n").alias("slots"),
+        F.count(F.lit(1)).alias("distinct_items"))
+    w = Window.partitionBy("run_date").orderBy(F.col("n").desc(), F.col("next_sku").asc())
+    top = (per_item.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= top_items)
+           .groupBy("run_date").agg(F.sum("n").alias("top_slots")))
+    j = per_day.join(top, "run_date")
+    slots = F.col("slots").cast("double")
+    return j.select("run_date", F.col("listed").cast("bigint"), F.col("slots").cast("bigint"),
+                    F.col("distinct_items").cast("bigint"),
+                    (F.col("distinct_items").cast("double") / slots).alias("distinct_share"),
+                    (F.col("top_slots").cast("double") / slots).alias("top_items_share"))

@@ -284,6 +284,15 @@ def model_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_ops.model_profile(Tables(spark, tables_dir).item_model)
 
 
+def model_drift(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """Per SKU, how the top-20 successors of the item model in use differ from those of
+    a model rebuilt from purchases before ``cutoff`` (default: all time)."""
+    from basketflow.operators import model as model_ops
+    t = Tables(spark, tables_dir)
+    rebuilt = model_ops.build_item_model(t.shop_orders, t.order_lines, t.products, _stamp(cutoff))
+    return model_ops.model_drift(t.item_model, rebuilt)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -359,6 +368,16 @@ def list_churn(spark: SparkSession, tables_dir: str, first_day=None, last_day=No
     return reports.list_churn(t.candidate_history, a, b)
 
 
+def list_diversity(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                   top_items: int = 10) -> DataFrame:
+    """Per run date, how varied the lists are: distinct items per list slot and the
+    share of slots the most listed items take; default: every run date of the history."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    return reports.list_diversity(t.candidate_history, a, b, top_items)
+
+
 def support_threshold_sweep(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
                             horizon_days: int = 7,
                             thresholds: tuple[int, ...] = (50, 100, 200, 300, 500, 1000)) -> DataFrame:

@@ -3,11 +3,12 @@ engine (DuckDB) over the same tables registered as views under their names.
 
 Each statement lives in ``sql/<job>.sql``; shared pieces such as ``{purchases}``
 (valid purchase lines) or ``{rank}`` (the list ranking) live in ``sql/_<piece>.sql``
-and are spliced in.
+and are spliced in; ``{statement:<job>}`` splices in the whole statement of another job.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -25,7 +26,7 @@ def _strip_comments(text: str) -> str:
 
 def statement(name: str) -> str:
     """The SQL text of job ``name`` with its shared pieces filled in."""
-    text = _read(name)
+    text = re.sub(r"\{statement:(\w+)\}", lambda m: statement(m.group(1)), _read(name))
     for _ in range(3):
         for piece in PIECES:
             marker = "{" + piece + "}"
