@@ -54,3 +54,20 @@ def test_rank_filters_become_group_limits(spark, folder):
 def test_model_and_catalog_are_broadcast(spark, folder):
     text = plan(jobs.generate_candidates_batch(spark, folder))
     assert text.count("BroadcastHashJoin") >= 2
+
+
+def test_broadcast_only_within_the_size_check(spark):
+    from basketflow.operators import joins
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        within = big.join(joins.broadcast_if_bounded(small, max_rows=50), "k")
+        beyond = big.join(joins.broadcast_if_bounded(small, max_rows=49), "k")
+        assert "BroadcastHashJoin" in plan(within) and "BroadcastHashJoin" not in plan(beyond)
+        assert within.count() == beyond.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert joins.broadcast_row_limit(small) == joins.BROADCAST_BYTE_LIMIT // (16 + 8)
