@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketflow.operators.joins import broadcast_if_bounded
 from basketflow.sources import fs
 
-# Lines per exported file; bounds the work of numbering one file's lines on import.
+# Lines per exported file, so readers of the export get files of a bounded size.
 LINES_PER_FILE = 1_000_000
 
 
@@ -49,13 +50,23 @@ def export_lists(spark: SparkSession, lists: DataFrame, root: str,
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of every line of the text files under ``path``.
 
-    ``line_no`` is the 1-based line number within its file, taken from the order of
-    the file's splits and of the lines within each split.
+    ``line_no`` is the 1-based line number within its file. A file is read in splits by
+    many tasks; a split's lines are numbered by their scan position within the split,
+    and each split is offset by the lines of the file's earlier splits. Only the small
+    table of split sizes (one row per split) is ranked per file, so a large file is
+    never gathered into one task.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"))
-    w = Window.partitionBy("file_name").orderBy("block", "pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    splits = raw.groupBy("file_name", "block").agg(
+        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "block", "first_pos",
+                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    j = raw.join(broadcast_if_bounded(offsets), ["file_name", "block"])
+    line_no = F.col("offset") + (F.col("pos") - F.col("first_pos")) + 1
+    return j.select("file_name", line_no.cast("bigint").alias("line_no"), "line")

@@ -106,3 +106,19 @@ def test_latest_basket_equals_window_form(spark, orders):
     w = Window.partitionBy("customer_id")
     window_form = pl.withColumn("mx", F.max("created_at").over(w)).filter("created_at = mx").drop("mx")
     assert_same_bag(purchases.latest_basket(pl).collect(), window_form.collect())
+
+
+def test_line_numbers_span_file_splits(spark, tmp_path):
+    lengths = {"a.txt": 5000, "b.txt": 3, "c.txt": 0}
+    for name, n in lengths.items():
+        (tmp_path / name).write_text("".join(f"{i + 1}\t{'x' * (i % 37)}\n" for i in range(n)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        rows = list_files.read_list_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(rows) == 5003
+    assert all(int(r.line.split("\t")[0]) == r.line_no for r in rows)
