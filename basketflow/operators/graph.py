@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from basketflow import config
 from basketflow.operators.candidates import top_next_items
 from basketflow.operators.joins import broadcast_if_bounded
+from basketflow.sources.tables import checkpoint_dir
 
 DAMPING = 0.85
 
 
 def _require_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        raise RuntimeError("set a shared checkpoint folder (spark.checkpoint.dir or "
-                           "SparkContext.setCheckpointDir) before running iterative graph jobs")
+    """Iterative jobs cut their lineage with checkpoints into the shared folder."""
+    checkpoint_dir(spark)
 
 
 def two_hop_next_items(model: DataFrame, k: int = config.SUCCESSORS_PER_SKU) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +45,30 @@ class Tables:
         raise AttributeError(name)
 
 
-def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for intermediate tables under the cluster's shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, for checkpoints and intermediate tables.
 
-    The folder comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``),
-    which on a cluster names storage every executor can reach. Raises when neither is set,
-    rather than falling back to a machine-local temporary folder.
+    It comes from ``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``, which on
+    a cluster names storage every executor can reach; without it a cluster job raises
+    rather than fall back to a machine-local folder. A local-mode session (one machine,
+    as in tests) without the setting gets a fresh folder of its own.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir or call "
             "SparkContext.setCheckpointDir before running jobs that write intermediate tables")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def shared_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for intermediate tables under the session's checkpoint folder."""
+    base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), f"basketflow-{purpose}-{uuid.uuid4().hex[:12]}")
