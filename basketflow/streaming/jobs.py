@@ -79,6 +79,64 @@ def latest_baskets(spark: SparkSession, orders: DataFrame, lines: DataFrame, pro
     return latest_per_key(spark, out_path, ["customer_id"]).select(*PURCHASE_COLUMNS)
 
 
+CHANGE_STATE_DDL = "latest timestamp_ntz"
+CHANGE_COLUMNS = ("new_baskets", "replaced", "extended", "unchanged")
+_OUTCOMES = ("new", "replaced", "extended", "unchanged")
+
+
+def basket_change(previous, newest) -> str:
+    """How a customer's newest arriving order time changes the remembered basket time."""
+    if previous is None:
+        return "new"
+    if newest > previous:
+        return "replaced"
+    if newest == previous:
+        return "extended"
+    return "unchanged"
+
+
+def basket_changes(spark: SparkSession, orders: DataFrame, lines: DataFrame, products: DataFrame,
+                   out_path: str, checkpoint: str,
+                   cfg: config.RecommendConfig = config.DEFAULTS) -> DataFrame:
+    """Per micro-batch of the order feed, how arriving orders change latest baskets.
+
+    Every customer with valid purchase lines in a micro-batch counts once: a new basket
+    when none was remembered, replaced when a newer order time arrives, extended when
+    orders at the remembered time arrive (they join the basket, repeated deliveries
+    included), unchanged when only older, late orders arrive. The state per customer
+    is just its latest order time. Each micro-batch's counts are aggregated inside the
+    batch and written to ``<out_path>/epoch=<id>``, which a retried batch overwrites.
+    Returns ``batch_id, new_baskets, replaced, extended, unchanged``, one row per
+    micro-batch.
+    """
+    def update(key, pdfs, state: GroupState):
+        newest = None
+        for pdf in pdfs:
+            if len(pdf):
+                m = pd.Timestamp(pdf["created_at"].max())
+                newest = m if newest is None or m > newest else newest
+        if newest is None:
+            return
+        previous = pd.Timestamp(state.get[0]) if state.exists else None
+        outcome = basket_change(previous, newest)
+        if outcome in ("new", "replaced"):
+            state.update((newest.to_pydatetime(),))
+        yield pd.DataFrame({"outcome": [outcome]})
+
+    purchases = _stream_purchases(orders, lines, products, cfg).select("customer_id", "created_at")
+    out = purchases.groupBy("customer_id").applyInPandasWithState(
+        update, "outcome string", CHANGE_STATE_DDL, "update", GroupStateTimeout.NoTimeout)
+    write = epoch_writer(out_path)
+
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        counts = batch.agg(*[F.count(F.when(F.col("outcome") == o, 1)).alias(c)
+                             for o, c in zip(_OUTCOMES, CHANGE_COLUMNS)])
+        write(counts.select(F.lit(epoch_id).cast("bigint").alias("batch_id"), *CHANGE_COLUMNS), epoch_id)
+
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(count), checkpoint)
+    return spark.read.parquet(out_path).select("batch_id", *CHANGE_COLUMNS)
+
+
 def daily_candidates(spark: SparkSession, orders: DataFrame, lines: DataFrame, products: DataFrame,
                      model: DataFrame, history_path: str, checkpoint: str,
                      run_time: dt.time = config.RUN_TIME,
