@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from basketflow.plans import jobs, reference_sql
+from basketflow.plans import jobs, sql_statements
 from tests.helpers import assert_same_bag
 
 FOLDERS = ["sf0.001", "odd"]
@@ -30,11 +30,11 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", sql_statements.names())
 def test_job_matches_sql(spark, data_dir, duck, folder, name):
     if folder not in duck:
         pytest.skip(f"no {folder} tables")
     job = getattr(jobs, name)
     actual = job(spark, os.path.join(data_dir, folder)).collect()
-    expected = duck[folder].execute(reference_sql.statement(name)).fetchall()
+    expected = duck[folder].execute(sql_statements.statement(name)).fetchall()
     assert_same_bag(actual, expected)
