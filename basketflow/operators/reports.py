@@ -222,3 +222,35 @@ def list_diversity(history: DataFrame, first_day: dt.date, last_day: dt.date,
                     F.col("distinct_items").cast("bigint"),
                     (F.col("distinct_items").cast("double") / slots).alias("distinct_share"),
                     (F.col("top_slots").cast("double") / slots).alias("top_items_share"))
+
+
+def list_rebuy_share(history: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Per run date with lists: how much of the lists repeats the customer's own basket.
+
+    Lists keep items the customer just bought. For each run date: listed customers,
+    list slots, slots holding a SKU of the customer's basket (the SKUs of the newest
+    batch the list was ranked from), their share, lists with at least one such item and
+    lists that put one first. A basket SKU is found by comparing its newest stamp with
+    the customer's newest stamp, both partial aggregates, so a hot customer's rows are
+    reduced in every task before any shuffle.
+    """
+    ranked = daily_ranked_items(history, first_day, last_day)
+    rows = ranking.usable(ranking.filter_batch_range(history, first_day, last_day + dt.timedelta(days=1))) \
+        .withColumn("run_date", F.to_date("updated_at"))
+    per_sku = rows.groupBy("run_date", "customer_id", "sku").agg(F.max("updated_at").alias("t"))
+    newest = per_sku.groupBy("run_date", "customer_id").agg(F.max("t").alias("t"))
+    basket = (per_sku.join(newest, ["run_date", "customer_id", "t"], "left_semi")
+              .select("run_date", "customer_id", F.col("sku").alias("next_sku"), F.lit(True).alias("rebuy")))
+    marked = ranked.join(basket, ["run_date", "customer_id", "next_sku"], "left")
+    rebuy = F.coalesce(F.col("rebuy"), F.lit(False))
+    per_list = marked.groupBy("run_date", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(rebuy.cast("long")).alias("r"),
+        F.max(rebuy & (F.col("rank") == 1)).alias("top"))
+    agg = per_list.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("listed"), F.sum("n").alias("slots"), F.sum("r").alias("rebuy_slots"),
+        F.count(F.when(F.col("r") > 0, 1)).alias("lists_with_rebuy"),
+        F.count(F.when(F.col("top"), 1)).alias("top_rebuys"))
+    return agg.select("run_date", F.col("listed").cast("bigint"), F.col("slots").cast("bigint"),
+                      F.col("rebuy_slots").cast("bigint"),
+                      (F.col("rebuy_slots").cast("double") / F.col("slots").cast("double")).alias("rebuy_share"),
+                      F.col("lists_with_rebuy").cast("bigint"), F.col("top_rebuys").cast("bigint"))

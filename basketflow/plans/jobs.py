@@ -378,6 +378,15 @@ def list_diversity(spark: SparkSession, tables_dir: str, first_day=None, last_da
     return reports.list_diversity(t.candidate_history, a, b, top_items)
 
 
+def list_rebuy_share(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """Per run date, how much of the lists repeats SKUs of the customers' own baskets;
+    default: every run date of the history."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    return reports.list_rebuy_share(t.candidate_history, a, b)
+
+
 def support_threshold_sweep(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
                             horizon_days: int = 7,
                             thresholds: tuple[int, ...] = (50, 100, 200, 300, 500, 1000)) -> DataFrame:

@@ -45,3 +45,19 @@ def test_list_diversity(spark):
                           (dt.date(2025, 3, 5), 1, 1, 1, 1.0, 1.0)])
     got2 = reports.list_diversity(history, first, first, top_items=2).collect()
     assert_same_bag(got2, [(dt.date(2025, 3, 4), 3, 5, 3, 0.6, 0.8)])
+
+
+def line(customer, sku, next_sku, score, stamp):
+    return (customer, 1, sku, "n", 400, sku, 1, next_sku, "m", 1, score, stamp)
+
+
+def test_list_rebuy_share(spark):
+    d = "2025-03-04 02:00:00"
+    history = table(spark, "candidate_history", [
+        line(1, 10, 10, 0.9, d), line(1, 10, 20, 0.5, d), line(1, 11, 30, 0.1, d),
+        line(1, 20, 99, 0.8, "2025-03-04 01:00:00"),   # earlier batch: 20 is not in the basket
+        line(2, 12, 40, 0.5, d), line(2, 12, 11, 0.4, d),
+        line(2, 40, None, 0.3, d)])                      # unusable row: 40 is not in the basket
+    got = reports.list_rebuy_share(history, dt.date(2025, 3, 4), dt.date(2025, 3, 4)).collect()
+    # customer 1 lists 10 (its own basket SKU, ranked first), 20, 30; customer 2 lists 40, 11
+    assert_same_bag(got, [(dt.date(2025, 3, 4), 2, 5, 1, 0.2, 1, 1)])
