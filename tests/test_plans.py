@@ -28,7 +28,8 @@ def folder(spark, data_dir):
                                   "recommend_next_purchases", "publish_from_history",
                                   "evaluate_list_hits", "support_threshold_sweep", "build_item_model",
                                   "list_coverage", "replay_daily_runs", "two_hop_next_items",
-                                  "daily_order_funnel", "ingest_shop_orders"])
+                                  "daily_order_funnel", "ingest_shop_orders", "model_drift",
+                                  "list_diversity", "list_rebuy_share"])
 def test_no_python_and_no_cartesian(spark, folder, name):
     text = plan(getattr(jobs, name)(spark, folder))
     for bad in BAD:
