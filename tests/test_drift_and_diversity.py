@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from basketflow.operators import model, reports
 from tests.helpers import assert_same_bag, table
 
@@ -61,3 +64,42 @@ def test_list_rebuy_share(spark):
     got = reports.list_rebuy_share(history, dt.date(2025, 3, 4), dt.date(2025, 3, 4)).collect()
     # customer 1 lists 10 (its own basket SKU, ranked first), 20, 30; customer 2 lists 40, 11
     assert_same_bag(got, [(dt.date(2025, 3, 4), 2, 5, 1, 0.2, 1, 1)])
+
+
+def _pruned(rows, k):
+    """Plain statement of the top-k cut: per SKU, frequency descending with NULL first,
+    then the smaller successor; NULL successors take a place and are then dropped."""
+    by_sku = {}
+    for sku, nxt, freq in rows:
+        by_sku.setdefault(sku, []).append((nxt, freq))
+    out = {}
+    for sku, succ in by_sku.items():
+        succ.sort(key=lambda r: (r[1] is not None, -(r[1] or 0), r[0] is None, r[0] or 0))
+        ranks = {}
+        for rank, (nxt, _) in enumerate(succ[:k], start=1):
+            if nxt is not None:
+                ranks[nxt] = min(rank, ranks.get(nxt, rank))
+        if ranks:
+            out[sku] = ranks
+    return out
+
+
+MODEL_ROWS = st.lists(st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(1, 6)),
+                                st.one_of(st.none(), st.integers(0, 3))), max_size=25)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(MODEL_ROWS, MODEL_ROWS, st.integers(1, 3))
+def test_model_drift_equals_plain_rule(spark, cur_rows, new_rows, k):
+    cur, new = _pruned(cur_rows, k), _pruned(new_rows, k)
+    expected = []
+    for sku in set(cur) | set(new):
+        a, b = cur.get(sku, {}), new.get(sku, {})
+        shared = len(set(a) & set(b))
+        top_a = next((n for n, r in a.items() if r == 1), None)
+        top_b = next((n for n, r in b.items() if r == 1), None)
+        same = None if top_a is None or top_b is None else top_a == top_b
+        expected.append((sku, len(a), len(b), shared, shared / len(set(a) | set(b)), same))
+    got = model.model_drift(table(spark, "item_model", [model_row(*r) for r in cur_rows]),
+                            table(spark, "item_model", [model_row(*r) for r in new_rows]), k).collect()
+    assert_same_bag(got, expected)
