@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow import config
-from basketflow.functions import as_timestamp, parse_item_id, parse_user_id
+from basketflow.functions import as_timestamp, days_after, parse_item_id, parse_user_id
 
 SERVING_COLUMNS = ("site_id", "user_id", "recommends", "status", "update_date")
 
@@ -143,3 +143,25 @@ def audit_serving(serving: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("n") >= 2, 1).otherwise(0)).cast("bigint").alias("repeated_users"),
         F.sum("empty").cast("bigint").alias("empty_lists"),
         F.coalesce(F.sum("disabled"), F.lit(0)).cast("bigint").alias("disabled"))
+
+
+def serving_staleness(serving: DataFrame, as_of) -> DataFrame:
+    """Per site: active rows and how old their lists are at ``as_of``.
+
+    Active rows (status 1) are counted by the age of ``update_date``: refreshed less
+    than a day before ``as_of`` (later stamps included), one to seven days before,
+    seven days or more before, and never stamped; with the oldest stamp among them.
+    Users whose lists stop being refreshed show up as a growing ``older`` count. One
+    grouped pass, partially aggregated per site in every task.
+    """
+    stamp = as_timestamp(as_of)
+    u = F.col("update_date")
+    active = F.col("status") == config.ACTIVE_STATUS
+    day_ago, week_ago = days_after(stamp, -1), days_after(stamp, -7)
+    return serving.groupBy("site_id").agg(
+        F.count(F.when(active, 1)).alias("active_rows"),
+        F.count(F.when(active & (u > day_ago), 1)).alias("refreshed_day"),
+        F.count(F.when(active & (u <= day_ago) & (u > week_ago), 1)).alias("refreshed_week"),
+        F.count(F.when(active & (u <= week_ago), 1)).alias("older"),
+        F.count(F.when(active & u.isNull(), 1)).alias("unstamped"),
+        F.min(F.when(active, u)).alias("oldest_update"))

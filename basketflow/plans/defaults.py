@@ -44,3 +44,11 @@ def order_run_days(orders: DataFrame) -> tuple[dt.date, dt.date]:
     after the last order date."""
     a, b = order_date_span(orders)
     return a + dt.timedelta(days=1), b + dt.timedelta(days=1)
+
+
+def serving_stamp(serving: DataFrame) -> dt.datetime:
+    """The newest ``update_date`` of the serving table: the last publish it holds."""
+    row = serving.agg(F.max("update_date").alias("t")).first()
+    if row is None or row["t"] is None:
+        raise ValueError("the serving table holds no stamps; pass an explicit as_of")
+    return row["t"]

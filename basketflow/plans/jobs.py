@@ -238,6 +238,14 @@ def audit_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving_ops.audit_serving(Tables(spark, tables_dir).serving)
 
 
+def serving_staleness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per site, active serving rows by the age of their list at ``as_of`` (default: the
+    newest stamp in serving)."""
+    t = Tables(spark, tables_dir)
+    stamp = _stamp(as_of) or defaults.serving_stamp(t.serving)
+    return serving_ops.serving_staleness(t.serving, stamp)
+
+
 def publish_from_history(spark: SparkSession, tables_dir: str, begin=None, end=None,
                          as_of=None) -> DataFrame:
     """Serving after upserting the ranked lists of ``[begin, end)`` (default: the newest

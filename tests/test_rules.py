@@ -126,3 +126,18 @@ def test_explode_serving_lists(spark):
     srv = table(spark, "serving", [(1, 1, "5, 0,x,,7,5,00012,-3", 1, None), (1, 2, None, 1, None)])
     got = serving.explode_serving_lists(srv)
     assert_same_bag(got.collect(), [(1, 1, 1, 1, 5), (1, 1, 1, 5, 7), (1, 1, 1, 6, 5), (1, 1, 1, 7, 12)])
+
+
+def test_serving_staleness_boundaries(spark):
+    rows = [(1, 1, "5", 1, "2025-03-04 02:00:01"),   # after the stamp: counts as refreshed
+            (1, 2, "5", 1, "2025-03-03 02:00:01"),   # just under a day old
+            (1, 3, "5", 1, "2025-03-03 02:00:00"),   # exactly a day old
+            (1, 4, "5", 1, "2025-02-25 02:00:01"),   # just under a week old
+            (1, 5, "5", 1, "2025-02-25 02:00:00"),   # exactly a week old
+            (1, 6, "5", 1, None),
+            (1, 7, "5", 0, "2020-01-01 00:00:00"),   # disabled: not counted
+            (1, 8, "5", None, "2020-01-01 00:00:00"),
+            (2, 9, "5", 0, "2025-03-04 00:00:00")]   # a site with no active rows
+    got = serving.serving_staleness(table(spark, "serving", rows), "2025-03-04 02:00:00").collect()
+    assert_same_bag(got, [(1, 6, 2, 2, 1, 1, dt.datetime(2025, 2, 25, 2, 0)),
+                          (2, 0, 0, 0, 0, 0, None)])
