@@ -1,5 +1,6 @@
-"""Model drift and list diversity on small hand-worked tables with odd rows: SKUs in only
-one model, NULL successors, ties at the cut, hidden reruns and repeated basket lines."""
+"""Model drift, list diversity and rebuy share on small hand-worked tables with odd rows
+(SKUs in only one model, NULL successors, ties at the cut, hidden reruns, repeated basket
+lines), and model drift against a plain statement of the top-k rule on generated models."""
 
 from __future__ import annotations
 
