@@ -254,3 +254,20 @@ def list_rebuy_share(history: DataFrame, first_day: dt.date, last_day: dt.date)
                       F.col("rebuy_slots").cast("bigint"),
                       (F.col("rebuy_slots").cast("double") / F.col("slots").cast("double")).alias("rebuy_share"),
                       F.col("lists_with_rebuy").cast("bigint"), F.col("top_rebuys").cast("bigint"))
+
+
+def hit_rate_by_rank(history: DataFrame, orders, lines, products, first_day: dt.date,
+                     last_day: dt.date, horizon_days: int = 7,
+                     cfg: config.RecommendConfig = config.DEFAULTS) -> DataFrame:
+    """Per list position: items listed at that rank over all run dates of the range,
+    those the customer bought within ``horizon_days`` of the run date, and the share.
+    Shows whether the lower ranks of a list earn their place."""
+    ranked = daily_ranked_items(history, first_day, last_day, cfg.support_threshold)
+    bought = _purchase_days(orders, lines, products, first_day, last_day, horizon_days, cfg) \
+        .withColumn("hit", F.lit(True))
+    j = ranked.join(bought, ["run_date", "customer_id", "next_sku"], "left")
+    agg = j.groupBy("rank").agg(F.count(F.lit(1)).alias("items"),
+                                F.count("hit").alias("bought"))
+    return agg.select(F.col("rank").cast("int"), F.col("items").cast("bigint"),
+                      F.col("bought").cast("bigint"),
+                      (F.col("bought").cast("double") / F.col("items").cast("double")).alias("hit_rate"))

@@ -368,6 +368,17 @@ def evaluate_list_hits(spark: SparkSession, tables_dir: str, first_day=None, las
                                       t.products, a, b, horizon_days)
 
 
+def hit_rate_by_rank(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                     horizon_days: int = 7) -> DataFrame:
+    """Per list rank, the share of listed items bought within the horizon; default:
+    every run date of the history."""
+    from basketflow.operators import reports
+    t = Tables(spark, tables_dir)
+    a, b = _history_days(t, first_day, last_day)
+    return reports.hit_rate_by_rank(t.candidate_history, t.shop_orders, t.order_lines,
+                                    t.products, a, b, horizon_days)
+
+
 def list_churn(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
     """Per run date, listed customers seen the day before and lists that changed."""
     from basketflow.operators import reports

@@ -1,6 +1,7 @@
-"""Model drift, list diversity and rebuy share on small hand-worked tables with odd rows
-(SKUs in only one model, NULL successors, ties at the cut, hidden reruns, repeated basket
-lines), and model drift against a plain statement of the top-k rule on generated models."""
+"""Model drift, list diversity, rebuy share and hit rate by rank on small hand-worked tables
+with odd rows (SKUs in only one model, NULL successors, ties at the cut, hidden reruns,
+repeated basket lines, purchases at the horizon), and model drift against a plain
+statement of the top-k rule on generated models."""
 
 from __future__ import annotations
 
@@ -104,3 +105,21 @@ def test_model_drift_equals_plain_rule(spark, cur_rows, new_rows, k):
     got = model.model_drift(table(spark, "item_model", [model_row(*r) for r in cur_rows]),
                             table(spark, "item_model", [model_row(*r) for r in new_rows]), k).collect()
     assert_same_bag(got, expected)
+
+
+def test_hit_rate_by_rank(spark):
+    d = "2025-03-04 02:00:00"
+    history = table(spark, "candidate_history", [
+        hist(1, 20, d, score=0.9), hist(1, 30, d, score=0.5), hist(2, 30, d, score=0.8)])
+    orders = table(spark, "shop_orders", [
+        (1, 1, "2025-03-06 12:00:00", 1, 1, 5.0, "2025-03-06 12:00:00"),   # within the horizon
+        (2, 1, "2025-03-05 12:00:00", 1, 1, 5.0, "2025-03-05 12:00:00"),   # unpaid line only
+        (3, 2, "2025-03-11 00:00:00", 1, 1, 5.0, "2025-03-11 00:00:00"),   # horizon ends here
+        (4, 2, "2025-03-03 12:00:00", 1, 1, 5.0, "2025-03-03 12:00:00")])  # before the run day
+    lines = table(spark, "order_lines", [(1, 30, 1.0, 5.0), (2, 20, 1.0, 0.0), (3, 30, 1.0, 5.0),
+                                         (4, 30, 1.0, 5.0)])
+    products = table(spark, "products", [(20, "b"), (30, "c")])
+    day = dt.date(2025, 3, 4)
+    got = reports.hit_rate_by_rank(history, orders, lines, products, day, day, 7).collect()
+    # rank 1: customer 1's item 20 and customer 2's item 30, neither bought in time
+    assert_same_bag(got, [(1, 2, 0, 0.0), (2, 1, 1, 1.0)])

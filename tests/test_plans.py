@@ -29,7 +29,7 @@ def folder(spark, data_dir):
                                   "evaluate_list_hits", "support_threshold_sweep", "build_item_model",
                                   "list_coverage", "replay_daily_runs", "two_hop_next_items",
                                   "daily_order_funnel", "ingest_shop_orders", "model_drift",
-                                  "list_diversity", "list_rebuy_share"])
+                                  "list_diversity", "list_rebuy_share", "hit_rate_by_rank"])
 def test_no_python_and_no_cartesian(spark, folder, name):
     text = plan(getattr(jobs, name)(spark, folder))
     for bad in BAD:
