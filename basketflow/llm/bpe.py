@@ -10,8 +10,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
-BATCH_CHARS = 4_000_000
+CACHED_WORDS = 300_000
 _BESIDE_SPACE = re.compile(r" \s|\s ")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -63,15 +62,3 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """One encoder per file and Python worker; its word cache lasts from task to task."""
     return Encoder(path)
-
-
-def in_portions(texts: Sequence[str | None], chars: int = BATCH_CHARS):
-    """Index ranges that split ``texts`` into portions of about ``chars`` characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= chars:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)

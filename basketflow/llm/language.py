@@ -15,10 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.llm.portions import in_portions
+
 PROFILE_GRAMS = 300
 MAX_LANGUAGES = 2_000
 UNKNOWN = "und"
 MIN_SCORE = 0.2
+PORTION_CHARS = 1_000_000
 SPACE = 32
 
 
@@ -59,8 +62,10 @@ def learn_profiles(docs: DataFrame, k: int = PROFILE_GRAMS) -> dict[str, np.ndar
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                codes, counts = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
+                texts = texts.tolist()
+                for a, b in in_portions(texts, PORTION_CHARS):
+                    codes, counts = np.unique(np.concatenate([grams(t) for t in texts[a:b]]), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
 
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (docs.select("lang", "text").filter("lang is not null and text is not null")

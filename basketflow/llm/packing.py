@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.bpe import encoder, in_portions
+from basketflow.llm.bpe import encoder
+from basketflow.llm.portions import in_portions
 
 WINDOW = 2048
 GRAIN = 16

@@ -91,7 +91,7 @@ def train_model(trusted: DataFrame) -> Model:
     suffix = lambda k: F.col("gram").bitwiseAND(F.lit(SYMBOLS ** k - 1))
     for k in range(ORDER - 1, 0, -1):
         counts.insert(0, stored(counts[0].groupBy(suffix(k).alias("gram")).agg(F.count("*").alias("n")), "grams"))
-    table, shorter = np.full(1, 1 / SYMBOLS), None
+    table, shorter = np.full(SYMBOLS, 1 / SYMBOLS, np.float32), None
     for k, grams in enumerate(counts, 1):
         off = discounts(grams)
         cut = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
@@ -107,13 +107,14 @@ def train_model(trusted: DataFrame) -> Model:
         shorter = chance.select(F.col("gram").alias("short"), F.col("p").alias("below"))
         seen = chance.toPandas()
         # n-grams never seen fall back on the shorter one, by what their context leaves
-        rest = np.ones(SYMBOLS ** (k - 1))
+        rest = np.ones(SYMBOLS ** (k - 1), np.float32)
         rest[seen["context"]] = seen["rest"]
-        lower = table.reshape(1, -1, SYMBOLS if k > 1 else 1)
-        table = (rest.reshape(-1, lower.shape[1], 1) * lower * np.ones(SYMBOLS if k == 1 else 1)).ravel()
+        lower = table.reshape(1, -1, SYMBOLS)
+        table = (rest.reshape(-1, lower.shape[1], 1) * lower).ravel()
         table[seen["gram"]] = seen["p"]
-    bits = -np.log2(table)
-    return Model(bits.astype(np.float16), float(np.average(bits[seen["gram"]], weights=seen["n"])) if len(seen) else 0.0)
+    np.negative(np.log2(table, out=table), out=table)
+    mean = float(np.average(table[seen["gram"]], weights=seen["n"])) if len(seen) else 0.0
+    return Model(table.astype(np.float16), mean)
 
 
 def score_texts(docs: DataFrame, model: Model, prior_chars: int = PRIOR_CHARS) -> DataFrame:

@@ -19,7 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.bpe import encoder, in_portions
+from basketflow.llm.bpe import encoder
+from basketflow.llm.portions import in_portions
 
 END_ID = 2
 SHARD_ROWS = 50_000
