@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Sequence
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 _BESIDE_SPACE = re.compile(r" \s|\s ")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -22,7 +22,8 @@ class Encoder:
     text is cut there and each different piece is encoded once. Vocabularies that keep
     spaces carry them at the start of the next piece; for those a text is cut only where
     the characters beside the space aren't white space. A file of any other kind encodes
-    texts whole.
+    texts whole. The first ``CACHED_WORDS`` different pieces, among them nearly all
+    frequent ones, stay in memory.
     """
 
     def __init__(self, path: str):
@@ -48,14 +49,16 @@ class Encoder:
         """Ids of each text; null is an empty text."""
         cut = [self.pieces(text or "") for text in texts]
         new = list({piece for pieces in cut for piece in pieces} - self.cache.keys())
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = list({piece for pieces in cut for piece in pieces})
+        found = {}
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.cache[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([self.cache[piece] for piece in pieces]) for pieces in cut]
+            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                found[piece] = array("I", encoded.ids).tobytes()
+        known = self.cache
+        if len(known) + len(found) <= CACHED_WORDS:
+            known.update(found)
+            found = {}
+        return [b"".join([known[piece] if piece in known else found[piece] for piece in pieces]) for pieces in cut]
 
 
 @cache

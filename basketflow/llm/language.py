@@ -7,11 +7,12 @@ ranks, or the profile's length if the profile lacks it. The smallest sum wins.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ PROFILE_GRAMS = 300
 MAX_LANGUAGES = 2_000
 UNKNOWN = "und"
 MIN_SCORE = 0.2
-PORTION_CHARS = 1_000_000
 SPACE = 32
 
 
@@ -59,17 +59,21 @@ def learn_profiles(docs: DataFrame, k: int = PROFILE_GRAMS) -> dict[str, np.ndar
     first; what is fetched is ``k`` codes for each of at most ``MAX_LANGUAGES`` languages.
     """
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                texts = texts.tolist()
-                for a, b in in_portions(texts, PORTION_CHARS):
-                    codes, counts = np.unique(np.concatenate([grams(t) for t in texts[a:b]]), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
+            langs = batch["lang"].to_pylist()
+            for at, texts in in_portions(batch["text"]):
+                codes = defaultdict(list)
+                for lang, text in zip(langs[at:], texts):
+                    codes[lang].append(grams(text))
+                for lang, found in codes.items():
+                    found, counts = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(counts)],
+                                                     ["lang", "gram", "n"])
 
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = (docs.select("lang", "text").filter("lang is not null and text is not null")
-           .mapInPandas(counted, "lang string, gram long, n long")
+    top = (docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).filter("lang is not null and text is not null")
+           .mapInArrow(counted, "lang string, gram long, n long")
            .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k))
     rows = top.select("lang", "rank", "gram").limit(MAX_LANGUAGES * k + 1).collect()
@@ -112,9 +116,11 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], k: int =
     """
     sent = docs.sparkSession.sparkContext.broadcast(Profiles(profiles, k))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sent.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [sent.value.predict(t) for _, part in in_portions(texts) for t in part]
+        return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
+                                           pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     found = docs.select(*kept, predict(F.col("text")).alias("_found"))

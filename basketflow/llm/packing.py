@@ -106,9 +106,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
         encode = encoder(tokenizer_path).encode
         for batch in batches:
-            names, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for a, b in in_portions(texts):
-                yield from zip(names[a:b], (ids + end for ids in encode(texts[a:b])))
+            names = batch["doc_id"].to_pylist()
+            for at, texts in in_portions(batch["text"]):
+                yield from zip(names[at:], (ids + end for ids in encode(texts)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << TASK_BITS

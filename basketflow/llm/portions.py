@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 PORTION_CHARS = 1_000_000
 
 
-def in_portions(texts: Sequence[str | None], chars: int = PORTION_CHARS) -> Iterator[tuple[int, int]]:
-    """Index ranges that split ``texts`` into portions of about ``chars`` characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= chars:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def in_portions(texts: pa.Array, chars: int = PORTION_CHARS) -> Iterator[tuple[int, list[str | None]]]:
+    """Runs of ``texts`` of about ``chars`` bytes as Python strings, with their first index.
+
+    Only one run at a time is turned into strings, so a batch of long texts takes little
+    more memory than it had.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes, dtype=np.int64) // chars
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            yield a, texts[a:b].to_pylist()

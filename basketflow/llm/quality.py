@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from functools import cache, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.joins import broadcast_if_bounded
+from basketflow.llm.portions import in_portions
 from basketflow.llm.storage import stored
 
 ORDER, SYMBOL_BITS = 4, 6
@@ -59,16 +60,13 @@ def gram_codes(text: str | None) -> np.ndarray:
 def count_grams(texts: DataFrame) -> DataFrame:
     """``gram, n`` over every row of ``text``; each task adds up its own rows first."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int32)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                grams, n = np.unique(gram_codes(text), return_counts=True)
-                total[grams] += n.astype(np.int32)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "n": total[seen]})
+            for _, part in in_portions(batch["text"]):
+                found, n = np.unique(np.concatenate([gram_codes(text) for text in part]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
-    return texts.select("text").mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select(F.col("text").cast("string")).mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -126,14 +124,15 @@ def score_texts(docs: DataFrame, model: Model, prior_chars: int = PRIOR_CHARS) -
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def perplexity(texts: pa.Array) -> pa.Array:
         table, mean = sent.value.bits, sent.value.mean
         found = []
-        for codes in map(gram_codes, texts):
-            bits = table[codes].sum(dtype=np.float64) + prior_chars * mean
-            found.append(2 ** (bits / (len(codes) + prior_chars)))
-        return pd.Series(found, dtype=float)
+        for _, part in in_portions(texts):
+            for codes in map(gram_codes, part):
+                bits = table[codes].sum(dtype=np.float64) + prior_chars * mean
+                found.append(float(2 ** (bits / (len(codes) + prior_chars))))
+        return pa.array(found, pa.float64())
 
     return docs.withColumn("perplexity", perplexity("text"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected_components, merge_links
+from basketflow.llm.portions import in_portions
 from basketflow.llm.storage import stored
 
 BITS = 64
@@ -57,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in b["text"]], np.uint64)
+            prints = np.array([fingerprint(t, shingle_words) for _, part in in_portions(b["text"]) for t in part], np.uint64)
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(prints.view(np.int64))],
                                              ["doc_id", "fingerprint"])
 

@@ -51,11 +51,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         out, name, places, doc_ids = None, uuid.uuid4().hex, [0], []
         for batch in batches:
             doc_ids += [NO_ID if i is None else i for i in batch["doc_id"].to_pylist()]
-            texts = batch["text"].to_pylist()
-            if out is None and texts:
+            if out is None and batch.num_rows:
                 out = store.open_output_stream(f"{root}/{name}.bin")
-            for a, b in in_portions(texts):
-                for ids in encode(texts[a:b]):
+            for _, texts in in_portions(batch["text"]):
+                for ids in encode(texts):
                     ids = np.frombuffer(ids + end, "<u4")
                     if ids.max() > np.iinfo(dtype).max:
                         raise ValueError(f"token id {ids.max()} doesn't fit {dtype}")
