@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.portions import in_portions
+from basketflow.llm.portions import for_python, in_portions
 
 PROFILE_GRAMS = 300
 MAX_LANGUAGES = 2_000
@@ -72,7 +72,7 @@ def learn_profiles(docs: DataFrame, k: int = PROFILE_GRAMS) -> dict[str, np.ndar
                                                      ["lang", "gram", "n"])
 
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = (docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).filter("lang is not null and text is not null")
+    top = (for_python(docs).select(F.col("lang").cast("string"), F.col("text").cast("string")).filter("lang is not null and text is not null")
            .mapInArrow(counted, "lang string, gram long, n long")
            .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k))
@@ -123,7 +123,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], k: int =
                                            pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    found = docs.select(*kept, predict(F.col("text")).alias("_found"))
+    found = for_python(docs).select(*kept, predict(F.col("text")).alias("_found"))
     return found.select(*kept, "_found.lang_pred", "_found.score")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.bpe import encoder
-from basketflow.llm.portions import in_portions
+from basketflow.llm.portions import for_python, in_portions
 
 WINDOW = 2048
 GRAIN = 16
@@ -125,6 +125,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), FIELDS)], schema=FIELDS)
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return (for_python(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long, "
                               "sequence_id long, offset long"))

@@ -7,8 +7,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PORTION_CHARS = 1_000_000
+BATCH_ROWS = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """``docs``, after lowering the session's rows per Arrow batch to ``BATCH_ROWS``.
+
+    Spark counts rows, not bytes, and its default of 10,000 whole texts would take each
+    executor hundreds of megabytes outside the heap. A smaller setting stays.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, BATCH_ROWS)
+    return docs
 
 
 def in_portions(texts: pa.Array, chars: int = PORTION_CHARS) -> Iterator[tuple[int, list[str | None]]]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.joins import broadcast_if_bounded
-from basketflow.llm.portions import in_portions
+from basketflow.llm.portions import for_python, in_portions
 from basketflow.llm.storage import stored
 
 ORDER, SYMBOL_BITS = 4, 6
@@ -66,7 +66,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 found, n = np.unique(np.concatenate([gram_codes(text) for text in part]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
-    return texts.select(F.col("text").cast("string")).mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return for_python(texts).select(F.col("text").cast("string")).mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -134,7 +134,7 @@ def score_texts(docs: DataFrame, model: Model, prior_chars: int = PRIOR_CHARS) -
                 found.append(float(2 ** (bits / (len(codes) + prior_chars))))
         return pa.array(found, pa.float64())
 
-    return docs.withColumn("perplexity", perplexity("text"))
+    return for_python(docs).withColumn("perplexity", perplexity("text"))
 
 
 def perplexity_limits(trusted: DataFrame, model: Model, quantile: float = QUANTILE) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected_components, merge_links
-from basketflow.llm.portions import in_portions
+from basketflow.llm.portions import for_python, in_portions
 from basketflow.llm.storage import stored
 
 BITS = 64
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(prints.view(np.int64))],
                                              ["doc_id", "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return (for_python(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(of, "doc_id long, fingerprint long"))
 
 

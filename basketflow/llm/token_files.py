@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.bpe import encoder
-from basketflow.llm.portions import in_portions
+from basketflow.llm.portions import for_python, in_portions
 
 END_ID = 2
 SHARD_ROWS = 50_000
@@ -73,7 +73,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     store, root = _storage(path)
     store.create_dir(root, recursive=True)
     shards = max(1, docs.count() // SHARD_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    (for_python(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
      .repartitionByRange(shards, F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
      .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
      .mapInArrow(write, SHARD).write.parquet(f"{path}/shards"))
