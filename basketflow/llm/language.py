@@ -122,6 +122,8 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], k: int =
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 
+    # a deterministic function would run again for a filter on its result
+    predict = predict.asNondeterministic()
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     found = for_python(docs).select(*kept, predict(F.col("text")).alias("_found"))
     return found.select(*kept, "_found.lang_pred", "_found.score")
