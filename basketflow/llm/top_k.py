@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 CANDIDATE_BLOCK = 16_384
 QUERY_BLOCK = 512
-FIRST_READ, OPEN_SHARE = 8, 16
+READS, OPEN_SHARE = 4, 4
+ROUNDING = 1e-5
 
 
 class SortedLists:
@@ -31,9 +32,9 @@ class SortedLists:
         """Ids and scores of the ``k`` best vectors, ties to the smaller id."""
         n = len(self.ids)
         used = np.flatnonzero(query)
-        score, unread = np.zeros(n), np.ones((n, len(used)))
+        score, unread = np.zeros(n), np.ones((len(used), n), np.float32)
         worst = np.array([query[d] * self.values[d, 0 if query[d] > 0 else -1] for d in used], float)
-        done, goal = 0, max(k, n // FIRST_READ)
+        done, goal = 0, max(k, n // READS)
         left = np.arange(n)
         while done < n and len(used):
             goal = min(n, goal)
@@ -42,14 +43,16 @@ class SortedLists:
                 part = slice(n - goal, n - done) if query[d] > 0 else slice(done, goal)
                 rows = self.order[d, part]
                 score[rows] += self.values[d, part] * query[d]
-                unread[rows, i] = 0
+                unread[i][rows] = 0
                 edge[i] = query[d] * self.values[d, n - goal if query[d] > 0 else goal - 1]
             if n > k:
-                lower, upper = score + unread @ worst, score + unread @ edge
+                lower, upper = np.stack([worst, edge]).astype(np.float32) @ unread
+                slack = ROUNDING * (np.abs(worst).sum() + np.abs(edge).sum())
+                lower, upper = score + lower - slack, score + upper + slack
                 left = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
             if len(left) <= max(k, n // OPEN_SHARE):
                 break
-            done, goal = goal, goal + max(k, n // FIRST_READ)
+            done, goal = goal, goal + max(k, n // READS)
         final = self.vectors[left] @ query
         best = np.lexsort((self.ids[left], -final))[:k]
         return self.ids[left][best], final[best]
