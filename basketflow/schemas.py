@@ -42,18 +42,6 @@ PURCHASES = _schema(
 )
 LISTS = _schema(("customer_id", LONG), ("recommends", STRING))
 
-# Columns that must be present and filled for a job to start, per input table.
-REQUIRED = {
-    "shop_orders": ("order_id", "customer_id", "created_at"),
-    "order_lines": ("order_id",),
-    "products": ("sku",),
-    "item_model": ("sku", "next_sku", "not_last_count"),
-    "candidate_history": ("order_id", "sku", "model_sku", "not_last_count", "updated_at"),
-    "list_lines": ("file_name", "line_no", "line"),
-    "serving": ("site_id", "user_id", "status"),
-    "item_lists": ("site_id", "item_id", "status"),
-}
-
 TABLE_SCHEMAS = {
     "shop_orders": SHOP_ORDERS,
     "order_lines": ORDER_LINES,
@@ -66,6 +54,12 @@ TABLE_SCHEMAS = {
 }
 
 
+# Descriptive columns that no filter, join or ranking reads; every other one is required.
+OPTIONAL = {"name", "next_name", "quantity"}
+REQUIRED = {table: tuple(c for c in schema.fieldNames() if c not in OPTIONAL)
+            for table, schema in TABLE_SCHEMAS.items()}
+
+
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with an incompatible type."""
 
@@ -87,7 +81,8 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table",
 
     Raises SchemaError when a required column is missing or any present column has a
     type that cannot be widened safely to the declared one. Optional columns that are
-    missing are added as typed NULLs. Ids stored as text are accepted and cast.
+    missing are added as typed NULLs. Ids stored as text are accepted and cast; text that
+    is no 64-bit number fails the job when it is read.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in required if c not in have]
@@ -108,7 +103,9 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table",
                 f"expected {field.dataType.simpleString()}")
         c = F.col(field.name)
         if isinstance(actual, T.StringType) and not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
+            number = c.try_cast(field.dataType)
+            problem = F.raise_error(F.concat(F.lit(f"{name}: column {field.name} holds text that is no id: "), c))
+            c = F.when(c.isNotNull() & number.isNull(), problem.cast(field.dataType)).otherwise(number)
         elif actual != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))

@@ -73,7 +73,8 @@ class CandidateHistory:
         ``rewrite`` returns the complete new content of those days (history columns);
         rows for other days are never written. The new content is staged first, so a
         failure before the swap leaves the history as it was; the swap moves whole
-        partitions with Spark's dynamic partition overwrite.
+        partitions with Spark's dynamic partition overwrite. If the swap fails, the staged
+        copy stays in its ``_staging`` folder, so no rows are lost.
         """
         days = sorted(set(days))
         if not days:
@@ -85,19 +86,17 @@ class CandidateHistory:
             self.spark.createDataFrame([], schemas.CANDIDATES)
         new = with_batch_date(rewrite(old)).filter(F.col(PARTITION).isin(day_lits))
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        try:
-            _by_day(new).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-            filled = {dt.date.fromisoformat(n.split("=", 1)[1])
-                      for n in fs.list_dirs(self.spark, staging) if n.startswith(PARTITION + "=")}
-            if filled:
-                staged = self.spark.read.schema(HISTORY_SCHEMA).parquet(staging)
-                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(PARTITION).parquet(self.path))
-            emptied = [d for d in days if d not in filled]
-            if emptied:
-                self._drop_partitions(emptied)
-        finally:
-            fs.remove_own_folder(self.spark, staging)
+        _by_day(new).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
+        filled = {dt.date.fromisoformat(n.split("=", 1)[1])
+                  for n in fs.list_dirs(self.spark, staging) if n.startswith(PARTITION + "=")}
+        if filled:
+            staged = self.spark.read.schema(HISTORY_SCHEMA).parquet(staging)
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PARTITION).parquet(self.path))
+        emptied = [d for d in days if d not in filled]
+        if emptied:
+            self._drop_partitions(emptied)
+        fs.remove_own_folder(self.spark, staging)
 
     def _drop_partitions(self, days: list[dt.date]) -> None:
         """Drop partitions by overwriting each with no rows through a session-scoped table."""

@@ -27,7 +27,7 @@ def custom_schema(schema: T.StructType) -> str:
     """The ``customSchema`` text declaring column types for a JDBC read."""
     def sql_type(t: T.DataType) -> str:
         if isinstance(t, T.TimestampNTZType):
-            return "TIMESTAMP"
+            return "TIMESTAMP_NTZ"
         return t.simpleString().upper()
     return ", ".join(f"{f.name} {sql_type(f.dataType)}" for f in schema.fields)
 

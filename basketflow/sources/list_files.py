@@ -32,18 +32,17 @@ def export_lists(spark: SparkSession, lists: DataFrame, root: str,
 
     The complete output is written to a staging folder first; earlier output of the
     same range is replaced only from that finished copy, other ranges are untouched.
+    If replacing it fails, the finished copy stays in its ``_staging`` folder.
     Commas stay unquoted: the text writer adds no quoting or escaping. Returns the
     range folder.
     """
     target = range_folder(root, begin, end)
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    try:
-        (list_lines_text(lists).write.mode("errorifexists")
-         .option("maxRecordsPerFile", LINES_PER_FILE).text(staging))
-        (spark.read.text(staging).write.mode("overwrite")
-         .option("maxRecordsPerFile", LINES_PER_FILE).text(target))
-    finally:
-        fs.remove_own_folder(spark, staging)
+    (list_lines_text(lists).write.mode("errorifexists")
+     .option("maxRecordsPerFile", LINES_PER_FILE).text(staging))
+    (spark.read.text(staging).write.mode("overwrite")
+     .option("maxRecordsPerFile", LINES_PER_FILE).text(target))
+    fs.remove_own_folder(spark, staging)
     return target
 
 

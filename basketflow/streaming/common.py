@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.sources import fs
+
 EPOCH = "epoch"
 
 
@@ -25,12 +27,28 @@ def utc_millis(value: dt.datetime) -> int:
     return int(value.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
-def epoch_writer(path: str, partition_by: tuple[str, ...] = ()):
+def first_epoch(spark: SparkSession, path: str, checkpoint: str) -> int:
+    """Number of a stream's first micro-batch in the output at ``path``.
+
+    A stream with a new checkpoint counts its micro-batches from 0 again; they follow
+    those that earlier streams left in the output. The number is kept in the checkpoint.
+    """
+    kept = f"{checkpoint.rstrip('/')}/first_epoch"
+    if not fs.exists(spark, kept):
+        left = [int(d.split("=")[1]) for d in fs.list_dirs(spark, path) if d.startswith(f"{EPOCH}=")]
+        spark.createDataFrame([(max(left, default=-1) + 1,)], "epoch long").write.mode("overwrite").parquet(kept)
+    return spark.read.parquet(kept).first()[0]
+
+
+def epoch_writer(spark: SparkSession, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()):
     """A ``foreachBatch`` function writing each micro-batch to ``<path>/epoch=<id>``.
 
     A retried micro-batch overwrites its own folder, so the output is exactly once.
     """
+    first = first_epoch(spark, path, checkpoint)
+
     def write(df: DataFrame, epoch_id: int) -> None:
+        epoch_id += first
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -22,7 +22,7 @@ from basketflow.operators import serving as serving_ops
 from basketflow.operators.candidates import stamp_candidates, top_next_items
 from basketflow.operators.purchases import PURCHASE_COLUMNS, filter_paid_lines, source_ok, status_ok
 from basketflow.operators.joins import broadcast_if_bounded
-from basketflow.sources.history import PARTITION, with_batch_date
+from basketflow.sources.history import CandidateHistory
 from basketflow.sources.serving_store import ServingSnapshots
 from basketflow.streaming import state as st
 from basketflow.streaming.common import epoch_writer, event_time, latest_per_key, run_to_end, utc_millis
@@ -75,7 +75,7 @@ def latest_baskets(spark: SparkSession, orders: DataFrame, lines: DataFrame, pro
     purchases = _stream_purchases(orders, lines, products, cfg)
     out = purchases.groupBy("customer_id").applyInPandasWithState(
         update, PURCHASE_DDL, BASKET_STATE_DDL, "update", GroupStateTimeout.NoTimeout)
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(epoch_writer(out_path)), checkpoint)
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(epoch_writer(spark, out_path, checkpoint)), checkpoint)
     return latest_per_key(spark, out_path, ["customer_id"]).select(*PURCHASE_COLUMNS)
 
 
@@ -126,7 +126,7 @@ def basket_changes(spark: SparkSession, orders: DataFrame, lines: DataFrame, pro
     purchases = _stream_purchases(orders, lines, products, cfg).select("customer_id", "created_at")
     out = purchases.groupBy("customer_id").applyInPandasWithState(
         update, "outcome string", CHANGE_STATE_DDL, "update", GroupStateTimeout.NoTimeout)
-    write = epoch_writer(out_path)
+    write = epoch_writer(spark, out_path, checkpoint)
 
     def count(batch: DataFrame, epoch_id: int) -> None:
         counts = batch.agg(*[F.count(F.when(F.col("outcome") == o, 1)).alias(c)
@@ -148,8 +148,8 @@ def daily_candidates(spark: SparkSession, orders: DataFrame, lines: DataFrame, p
     kept per (run, customer) and released when the watermark on ``ingested_at`` passes
     the stamp. Rows too late for their run still pass the watermark, so the feed's
     progress releases a day even when only late rows follow; they carry no run and are
-    ignored by the state. Each released day is expanded into candidates and written to the history
-    partition of its run day, which a retried micro-batch rewrites identically.
+    ignored by the state. Each released day is expanded into candidates and added to the history;
+    a retried micro-batch replaces only the rows that bear its runs' stamps.
     """
     run_date = F.date_add(F.to_date("created_at"), 1)
     stamp = run_stamp(run_date, run_time)
@@ -178,9 +178,13 @@ def daily_candidates(spark: SparkSession, orders: DataFrame, lines: DataFrame, p
         "sku", "support", "not_last_count", "next_sku", "next_name", "frequency", "score"), bound=model)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()  # read twice, while the state behind it may advance once
+        runs = [r.run_at for r in batch.select("run_at").distinct().collect()]
         rows = stamp_candidates(batch.join(top, "sku"), F.col("run_at"))
-        (with_batch_date(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(history_path))
+        CandidateHistory(spark, history_path).rewrite_days(
+            [run.date() for run in runs],
+            lambda old: old.filter(~F.col("updated_at").isin(runs)).unionByName(rows.select(old.columns)))
+        batch.unpersist()
 
     run_to_end(released.writeStream.foreachBatch(write), checkpoint)
     from basketflow.sources.fs import exists
@@ -200,14 +204,14 @@ def serving_upserts(spark: SparkSession, list_lines: DataFrame, snapshots: Servi
     was already published is skipped.
     """
     from basketflow.sources import fs
-    marks = f"{snapshots.root}/_stream_epochs"
+    marks = f"{checkpoint.rstrip('/')}/published"  # a new checkpoint applies every line again
+    write_rejects = epoch_writer(spark, rejects_path, checkpoint)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         mark = f"{marks}/{epoch_id}"
         if fs.exists(spark, mark):
             return
-        serving_ops.import_list_rejects(batch).write.mode("overwrite").parquet(
-            f"{rejects_path.rstrip('/')}/epoch={epoch_id}")
+        write_rejects(serving_ops.import_list_rejects(batch), epoch_id)
         lists = serving_ops.last_list_per_user(serving_ops.import_lists(batch))
         applied = dt.datetime.now().replace(microsecond=0)
         snapshots.publish(serving_ops.upsert_serving(snapshots.current(),
@@ -235,7 +239,7 @@ def order_volume(spark: SparkSession, orders: DataFrame, out_path: str, checkpoi
     counts = (tagged.dropDuplicates(["hour", "order_id", "tag"]).groupBy("hour").agg(
         F.sum((F.col("tag") == "all").cast("long")).alias("orders"),
         F.sum((F.col("tag") == "kept").cast("long")).alias("kept_orders")))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(epoch_writer(out_path)), checkpoint)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(epoch_writer(spark, out_path, checkpoint)), checkpoint)
     return latest_per_key(spark, out_path, ["hour"]).select(
         "hour", F.col("orders").cast("bigint"), F.col("kept_orders").cast("bigint"))
 
@@ -282,5 +286,5 @@ def ranked_lists(spark: SparkSession, history: DataFrame, out_path: str, checkpo
     out = rows.groupBy("customer_id").applyInPandasWithState(
         update, "customer_id bigint, recommends string", RANK_STATE_DDL, "update",
         GroupStateTimeout.NoTimeout)
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(epoch_writer(out_path)), checkpoint)
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(epoch_writer(spark, out_path, checkpoint)), checkpoint)
     return latest_per_key(spark, out_path, ["customer_id"]).select("customer_id", "recommends")

@@ -14,7 +14,7 @@ def test_range_read_options():
     assert opts["partitionColumn"] == "order_id" and opts["numPartitions"] == "16"
     assert opts["lowerBound"] == "1" and opts["upperBound"] == "1000"
     assert opts["preferTimestampNTZ"] == "true"
-    assert "created_at TIMESTAMP" in opts["customSchema"] and "order_id BIGINT" in opts["customSchema"]
+    assert "created_at TIMESTAMP_NTZ" in opts["customSchema"] and "order_id BIGINT" in opts["customSchema"]
     assert not any(k in opts for k in ("user", "password"))
 
 
@@ -25,7 +25,7 @@ def test_table_names_are_checked(name):
 
 
 def test_publish_statements_are_set_based():
-    update, insert = jdbc.publish_statements("test_user_maybe_buy", "stage_1")
-    assert update.startswith("UPDATE test_user_maybe_buy SET recommends =")
+    update, insert = jdbc.publish_statements("shop_lists", "stage_1")
+    assert update.startswith("UPDATE shop_lists SET recommends =")
     assert "WHERE user_id IN (SELECT user_id FROM stage_1)" in update
     assert "NOT EXISTS" in insert and insert.count("?") == 3
