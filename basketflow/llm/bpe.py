@@ -11,6 +11,9 @@ from functools import cache
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 250_000
+# white space or marks in a row may form one piece; without them, a comma or full stop
+# after a word and a line break are pieces of their own
+_RUNS = re.compile(r"\s\s|[\W_][,.]\s|\0")
 _BESIDE_SPACE = re.compile(r" \s|\s ")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -36,10 +39,15 @@ class Encoder:
         self.cache: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
+        plain = not _RUNS.search(text)
         if self.drops_space:
-            return text.replace("\n", " ").split(" ")
+            text = text.replace("\n", " ")
+            return (text.replace(", ", " , ").replace(". ", " . ") if plain else text).split(" ")
         if not self.leads_space:
             return [text]
+        if plain:
+            cut = text.replace("\n", "\0\n\0").replace(" ", "\0 ")
+            return cut.replace(",\0", "\0,\0").replace(".\0", "\0.\0").split("\0")
         if _BESIDE_SPACE.search(text):
             return _BEFORE_WORD.split(text)
         first, *rest = text.split(" ")

@@ -77,7 +77,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as token files and returns what the files hold of each."""
     path = shared_work_dir(spark, "tokens")
-    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"),
+                                  dtype="<u2")  # the vocabulary has 50,257 ids
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -57,7 +57,8 @@ def plain_ids(path, text, end):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encoded_once_equal_whole_texts(rows, name):
     path = jobs.tokenizer_file(name)
-    texts = [r[1] for r in rows] + ["a  b", " a b ", "a \n b", " x y", "don't  stop\x1c now \x85 ."]
+    texts = [r[1] for r in rows] + ["a  b", " a b ", "a \n b", " x y", "don't  stop\x1c now \x85 .",
+                                    "so!, b_, c. .d\nE, f.\n", ", x. y,", "1., 2.\tz, '\nq", "a\0, b. c", "e\u0301, f. g's, h.\ni"]
     assert [np.frombuffer(x, "<u4").tolist() for x in bpe.Encoder(path).encode(texts)] == \
         [plain_ids(path, t, 0)[:-1] for t in texts]
 
