@@ -93,7 +93,8 @@ class CandidateHistory:
             staged = self.spark.read.schema(HISTORY_SCHEMA).parquet(staging)
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(PARTITION).parquet(self.path))
-        emptied = [d for d in days if d not in filled]
+        present = set(fs.list_dirs(self.spark, self.path))
+        emptied = [d for d in days if d not in filled and f"{PARTITION}={d.isoformat()}" in present]
         if emptied:
             self._drop_partitions(emptied)
         fs.remove_own_folder(self.spark, staging)
