@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow import config
-from basketflow.functions import as_date, in_range, run_stamp
+from basketflow.functions import as_date, damped_weight, in_range, run_stamp
 from basketflow.operators import ranking
 from basketflow.operators.candidates import top_next_items
 from basketflow.operators.purchases import latest_basket, purchase_lines, source_ok, status_ok
@@ -116,32 +116,31 @@ def daily_ranked_items(history: DataFrame, first_day: dt.date, last_day: dt.date
     return ranking.ranked_items(h, threshold=threshold, by=(*extra_keys, "run_date"))
 
 
-def _purchase_days(orders, lines, products, first_day, last_day, horizon_days, cfg) -> DataFrame:
-    """``(run_date, customer_id, next_sku)`` for every purchase that counts as a hit of
-    run date ``run_date``: bought on ``[run_date, run_date + horizon_days)``."""
+def mark_bought(ranked: DataFrame, orders, lines, products, first_day, last_day, horizon_days,
+                cfg: config.RecommendConfig = config.DEFAULTS) -> DataFrame:
+    """``ranked`` with ``hit``: whether the customer bought the item on
+    ``[run_date, run_date + horizon_days)``.
+
+    Purchases are reduced to the set of days per customer and item, so the join adds no
+    rows whatever the horizon."""
     begin = as_date(first_day).cast("timestamp_ntz")
     end = as_date(last_day + dt.timedelta(days=horizon_days)).cast("timestamp_ntz")
     bought = (purchase_lines(orders, lines, products, cfg=cfg)
               .filter(in_range(F.col("created_at"), begin, end))
-              .select("customer_id", F.col("sku").alias("next_sku"),
-                      F.to_date("created_at").alias("day")).distinct())
-    spread = bought.select(
-        "customer_id", "next_sku",
-        F.explode(F.sequence(F.date_sub("day", horizon_days - 1), F.col("day"),
-                             F.expr("INTERVAL 1 DAY"))).alias("run_date"))
-    return spread.filter(in_range(F.col("run_date"), as_date(first_day),
-                                  as_date(last_day + dt.timedelta(days=1)))).distinct()
+              .groupBy("customer_id", F.col("sku").alias("next_sku"))
+              .agg(F.collect_set(F.to_date("created_at")).alias("days")))
+    in_horizon = F.exists("days", lambda day: in_range(day, F.col("run_date"),
+                                                       F.date_add("run_date", horizon_days)))
+    return (ranked.join(bought, ["customer_id", "next_sku"], "left")
+            .withColumn("hit", F.coalesce(in_horizon, F.lit(False))).drop("days"))
 
 
 def list_hits(ranked: DataFrame, orders, lines, products, first_day, last_day, horizon_days,
               keys: tuple[str, ...] = (), cfg: config.RecommendConfig = config.DEFAULTS) -> DataFrame:
     """Per ``(keys, run_date, customer)`` list: whether the customer bought a listed item
     within ``horizon_days`` of the run date."""
-    hits = _purchase_days(orders, lines, products, first_day, last_day, horizon_days, cfg) \
-        .withColumn("hit", F.lit(True))
-    j = ranked.join(hits, ["run_date", "customer_id", "next_sku"], "left")
-    return j.groupBy(*keys, "run_date", "customer_id").agg(
-        F.max(F.coalesce("hit", F.lit(False))).alias("hit"))
+    marked = mark_bought(ranked, orders, lines, products, first_day, last_day, horizon_days, cfg)
+    return marked.groupBy(*keys, "run_date", "customer_id").agg(F.max("hit").alias("hit"))
 
 
 def evaluate_list_hits(history: DataFrame, orders, lines, products, first_day: dt.date,
@@ -162,10 +161,20 @@ def support_threshold_sweep(spark: SparkSession, history: DataFrame, orders, lin
                             cfg: config.RecommendConfig = config.DEFAULTS) -> DataFrame:
     """Offline hit rate of the daily lists for each candidate support threshold.
 
-    The thresholds become a generated column, so one scan of the history ranks every
-    threshold's lists together."""
-    h = history.withColumn("threshold", F.explode(F.array(*[F.lit(int(t)) for t in thresholds])))
-    ranked = daily_ranked_items(h, first_day, last_day, F.col("threshold"), extra_keys=("threshold",))
+    One scan reduces the history to a row per run date, customer and item that holds the
+    greatest weight under every threshold; only these rows are repeated per threshold."""
+    newest = ranking.latest_batch(history.withColumn("run_date", F.to_date("updated_at")), first_day,
+                                  last_day + dt.timedelta(days=1), by=("run_date",))
+
+    def heaviest(threshold: int) -> Column:
+        weight = damped_weight(F.col("score"), F.col("support"), threshold)
+        return F.max(F.struct(weight.isNull().alias("missing"), weight.alias("weight")))["weight"]
+
+    best = (newest.groupBy("run_date", "customer_id", "next_sku")
+            .agg(F.array(*[F.struct(F.lit(int(t)).alias("threshold"), heaviest(t).alias("weight"))
+                           for t in thresholds]).alias("weights"))
+            .select("run_date", "customer_id", "next_sku", F.inline("weights")))
+    ranked = ranking.top_per_customer(best, by=("threshold", "run_date"))
     per_list = list_hits(ranked, orders, lines, products, first_day, last_day, horizon_days,
                          keys=("threshold",), cfg=cfg)
     agg = per_list.groupBy("threshold").agg(F.count(F.lit(1)).alias("customers"),
@@ -263,11 +272,9 @@ def hit_rate_by_rank(history: DataFrame, orders, lines, products, first_day: dt.
     those the customer bought within ``horizon_days`` of the run date, and the share.
     Shows whether the lower ranks of a list earn their place."""
     ranked = daily_ranked_items(history, first_day, last_day, cfg.support_threshold)
-    bought = _purchase_days(orders, lines, products, first_day, last_day, horizon_days, cfg) \
-        .withColumn("hit", F.lit(True))
-    j = ranked.join(bought, ["run_date", "customer_id", "next_sku"], "left")
-    agg = j.groupBy("rank").agg(F.count(F.lit(1)).alias("items"),
-                                F.count("hit").alias("bought"))
+    marked = mark_bought(ranked, orders, lines, products, first_day, last_day, horizon_days, cfg)
+    agg = marked.groupBy("rank").agg(F.count(F.lit(1)).alias("items"),
+                                     F.count_if("hit").alias("bought"))
     return agg.select(F.col("rank").cast("int"), F.col("items").cast("bigint"),
                       F.col("bought").cast("bigint"),
                       (F.col("bought").cast("double") / F.col("items").cast("double")).alias("hit_rate"))

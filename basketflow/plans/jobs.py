@@ -246,11 +246,7 @@ def serving_staleness(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return serving_ops.serving_staleness(t.serving, stamp)
 
 
-def publish_from_history(spark: SparkSession, tables_dir: str, begin=None, end=None,
-                         as_of=None) -> DataFrame:
-    """Serving after upserting the ranked lists of ``[begin, end)`` (default: the newest
-    run day), stamped ``as_of`` (default: the end of the range at the run time)."""
-    t = Tables(spark, tables_dir)
+def _lists_to_publish(t: Tables, begin, end, as_of) -> tuple[DataFrame, dt.datetime]:
     if begin is None and end is None:
         _, last = defaults.history_date_span(t.candidate_history)
         begin, end = last, last + dt.timedelta(days=1)
@@ -258,7 +254,16 @@ def publish_from_history(spark: SparkSession, tables_dir: str, begin=None, end=N
     stamp = _stamp(as_of) or dt.datetime.combine(e - dt.timedelta(days=1), config.RUN_TIME)
     lists = rank_ops.rank_recommendations(t.candidate_history, b, e) \
         .withColumnRenamed("customer_id", "user_id")
-    return serving_ops.upsert_serving(t.serving, lists, stamp)
+    return lists, stamp
+
+
+def publish_from_history(spark: SparkSession, tables_dir: str, begin=None, end=None,
+                         as_of=None) -> DataFrame:
+    """Serving after upserting the ranked lists of ``[begin, end)`` (default: the newest
+    run day), stamped ``as_of`` (default: the end of the range at the run time), computed
+    without writing."""
+    t = Tables(spark, tables_dir)
+    return serving_ops.upsert_serving(t.serving, *_lists_to_publish(t, begin, end, as_of))
 
 
 def publish_recommendations_result(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -504,13 +509,13 @@ def _inputs(t: Tables):
 
 
 def _work_history(spark: SparkSession, t: Tables, history_path: str | None):
-    """The history store to work on: ``history_path`` if given, else a copy of the
-    folder's candidate history in a fresh shared work folder."""
+    """The history store to work on: ``history_path`` if given, else the folder's
+    candidate history with its changes in a fresh shared work folder."""
     from basketflow.sources.history import CandidateHistory
     from basketflow.sources.tables import shared_work_dir
     if history_path is not None:
         return CandidateHistory(spark, history_path)
-    return CandidateHistory.create(spark, shared_work_dir(spark, "history"), t.candidate_history)
+    return CandidateHistory(spark, shared_work_dir(spark, "history"), base=t.candidate_history)
 
 
 def _work_serving(spark: SparkSession, t: Tables, serving_root: str | None):
@@ -518,9 +523,7 @@ def _work_serving(spark: SparkSession, t: Tables, serving_root: str | None):
     from basketflow.sources.tables import shared_work_dir
     if serving_root is not None:
         return ServingSnapshots(spark, serving_root)
-    store = ServingSnapshots(spark, shared_work_dir(spark, "serving"))
-    store.publish(t.serving)
-    return store
+    return ServingSnapshots(spark, shared_work_dir(spark, "serving"), base=t.serving)
 
 
 def generate_candidates(spark: SparkSession, tables_dir: str, as_of=None,
@@ -630,6 +633,63 @@ def export_lists(spark: SparkSession, tables_dir: str, begin=None, end=None,
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
+def rank_and_export(spark: SparkSession, tables_dir: str, begin=None, end=None,
+                    lists_root: str | None = None) -> DataFrame:
+    """The lists of ``rank_recommendations``, also written to the range's list folder."""
+    from basketflow.plans import pipelines
+    from basketflow.sources.tables import shared_work_dir
+    t = Tables(spark, tables_dir)
+    b, e = _history_range(t, begin, end)
+    return pipelines.rank_and_export(spark, t.candidate_history, b, e,
+                                     lists_root or shared_work_dir(spark, "lists"),
+                                     shared_work_dir(spark, "stage"))
+
+
+def publish_ranked_lists(spark: SparkSession, tables_dir: str, begin=None, end=None, as_of=None,
+                         serving_root: str | None = None) -> DataFrame:
+    """The new serving snapshot after publishing the ranked lists of ``[begin, end)``;
+    parameters as in ``publish_from_history``."""
+    t = Tables(spark, tables_dir)
+    snapshots = _work_serving(spark, t, serving_root)
+    lists, stamp = _lists_to_publish(t, begin, end, as_of)
+    return snapshots.publish(serving_ops.upsert_serving(snapshots.current(), lists, stamp))
+
+
+def load_shop_orders(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the cleaned order feed to ``clean`` and the rows that can't be used, with
+    their reason, to ``quarantine`` under ``output_root``; returns the cleaned feed."""
+    from basketflow.operators import ingest
+    from basketflow.plans import pipelines
+    from basketflow.sources.tables import shared_work_dir
+    clean, quarantine = ingest.clean_shop_orders(Tables(spark, tables_dir).shop_orders)
+    root = output_root or shared_work_dir(spark, "shop-orders")
+    pipelines.stage(quarantine, f"{root}/quarantine")
+    return pipelines.stage(clean, f"{root}/clean")
+
+
+def load_order_lines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write usable lines to ``table=clean`` and the others, with their reason, to
+    ``table=quarantine`` under ``output_root``; returns all lines with their reason."""
+    from basketflow.sources.tables import shared_work_dir
+    tagged = ingest_order_lines(spark, tables_dir)
+    root = output_root or shared_work_dir(spark, "order-lines")
+    table = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    tagged.withColumn("table", table).write.mode("errorifexists").partitionBy("table").parquet(root)
+    return spark.read.schema(tagged.schema).parquet(root).select(*tagged.columns)
+
+
+def load_item_model(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the checked item model to ``checked`` and its number of rows per problem to
+    ``report`` under ``output_root``; returns the checked model."""
+    from basketflow.operators import ingest
+    from basketflow.plans import pipelines
+    from basketflow.sources.tables import shared_work_dir
+    root = output_root or shared_work_dir(spark, "item-model")
+    checked = pipelines.stage(ingest_item_model(spark, tables_dir), f"{root}/checked")
+    pipelines.stage(ingest.problem_counts(checked), f"{root}/report")
+    return checked
+
+
 def publish_recommendations(spark: SparkSession, tables_dir: str, as_of=None,
                             serving_root: str | None = None) -> DataFrame:
     """The new serving snapshot after publishing the list lines, stamped ``as_of``

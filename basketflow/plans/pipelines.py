@@ -117,10 +117,13 @@ def compact(history: CandidateHistory) -> None:
 
 
 def rank_and_export(spark: SparkSession, history_rows: DataFrame, begin: dt.date, end: dt.date,
-                    lists_root: str) -> str:
-    """Rank ``[begin, end)`` and write its list file folder; returns the folder."""
-    lists = ranking.rank_recommendations(history_rows, begin, end)
-    return list_files.export_lists(spark, lists, lists_root, begin, end)
+                    lists_root: str, work_dir: str) -> DataFrame:
+    """Rank ``[begin, end)``, write its list file folder and return the lists.
+
+    They are staged in ``work_dir``, a fresh folder, so the ranking runs once."""
+    lists = stage(ranking.rank_recommendations(history_rows, begin, end), work_dir)
+    list_files.export_lists(spark, lists, lists_root, begin, end)
+    return lists
 
 
 def publish_lists(list_lines: DataFrame, snapshots: ServingSnapshots, as_of: dt.datetime,
@@ -144,8 +147,9 @@ def daily_run(spark: SparkSession, inputs: Inputs, history: CandidateHistory,
     the day's list file and publish the lists to serving; returns the new serving.
 
     The batch, the lists and the new serving table are all computed and staged before
-    the first write to history, files or serving, so a failing stage changes nothing
-    and no stale file is ever published.
+    the first write to history, files or serving. The new serving snapshot is the commit
+    point: if it or an earlier write fails, the batch and the list file are taken back,
+    so a rerun starts from the same tables.
     """
     day = as_of.date()
     nxt = day + dt.timedelta(days=1)
@@ -158,6 +162,5 @@ def daily_run(spark: SparkSession, inputs: Inputs, history: CandidateHistory,
     new_serving = stage(serving_ops.upsert_serving(
         snapshots.current(), lists.withColumnRenamed("customer_id", "user_id"), as_of, cfg),
         f"{work_dir}/serving")
-    history.append(batch)
-    list_files.export_lists(spark, lists, lists_root, day, nxt)
-    return snapshots.publish(new_serving)
+    with history.appending(batch), list_files.exporting(spark, lists, lists_root, day, nxt):
+        return snapshots.publish(new_serving)

@@ -25,6 +25,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that the calling job created itself in the same run."""
     fs, p = _fs_path(spark, path)
@@ -32,10 +38,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file or folder to ``dst``, which must not exist; raises if that fails."""
     fs, p = _fs_path(spark, src)
     _, q = _fs_path(spark, dst)
-    parent = q.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(p, q))
+    fs.mkdirs(q.getParent())
+    if fs.exists(q) or not fs.rename(p, q):
+        raise OSError(f"could not move {src} to {dst}")

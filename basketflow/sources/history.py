@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow import schemas
@@ -38,17 +39,28 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", PARTITION)
 
 
+def _dates(days: Iterable[dt.date]) -> list[Column]:
+    return [F.lit(d.isoformat()).cast("date") for d in sorted(days)]
+
+
 def _ddl() -> str:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.CANDIDATES.fields)
     return f"{cols}, `{PARTITION}` date"
 
 
 class CandidateHistory:
-    """A candidate history table at ``path``."""
+    """A candidate history table at ``path``.
+
+    ``base`` holds rows to start from without copying them: ``path`` then receives only
+    appended rows and days that a rewrite replaces, and reads put both together. Which
+    days of ``base`` are replaced is known to this object alone.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = None if base is None else with_batch_date(base)
+        self._replaced: set[dt.date] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, rows: DataFrame) -> "CandidateHistory":
@@ -59,12 +71,43 @@ class CandidateHistory:
 
     def read(self, with_partition: bool = False) -> DataFrame:
         """The history rows; ``with_partition`` keeps the ``batch_date`` column."""
-        df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path)
+        if self.base is None:
+            df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path)
+        else:
+            df = self.base
+            if self._replaced:
+                df = df.filter(F.coalesce(~F.col(PARTITION).isin(_dates(self._replaced)), F.lit(True)))
+            if fs.exists(self.spark, self.path):
+                df = df.unionByName(self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path))
         return df if with_partition else df.drop(PARTITION)
 
+    @contextmanager
+    def appending(self, batch: DataFrame) -> Iterator[None]:
+        """``append`` that is taken back if the ``with`` block fails.
+
+        The batch is written aside and its files are then moved into their partitions.
+        """
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        _by_day(with_batch_date(batch)).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
+        files = [f"{day}/{name}" for day in fs.list_dirs(self.spark, staging)
+                 for name in fs.list_files(self.spark, f"{staging}/{day}")]
+        moved = []
+        try:
+            for name in files:
+                fs.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+                moved.append(name)
+            yield
+        except BaseException:
+            for name in moved:
+                fs.move(self.spark, f"{self.path}/{name}", f"{staging}/{name}")
+            raise
+        finally:
+            fs.remove_own_folder(self.spark, staging)
+
     def append(self, batch: DataFrame) -> None:
         """Append a batch as it is: no duplicate check, so a rerun appends again."""
-        _by_day(with_batch_date(batch)).write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        with self.appending(batch):
+            pass
 
     def rewrite_days(self, days: Iterable[dt.date],
                      rewrite: Callable[[DataFrame], DataFrame]) -> None:
@@ -79,9 +122,9 @@ class CandidateHistory:
         days = sorted(set(days))
         if not days:
             return
-        day_lits = [F.lit(d.isoformat()).cast("date") for d in days]
+        day_lits = _dates(days)
         current = self.read(with_partition=True).filter(F.col(PARTITION).isin(day_lits)) \
-            if fs.exists(self.spark, self.path) else None
+            if self.base is not None or fs.exists(self.spark, self.path) else None
         old = current.drop(PARTITION) if current is not None else \
             self.spark.createDataFrame([], schemas.CANDIDATES)
         new = with_batch_date(rewrite(old)).filter(F.col(PARTITION).isin(day_lits))
@@ -97,6 +140,7 @@ class CandidateHistory:
         emptied = [d for d in days if d not in filled and f"{PARTITION}={d.isoformat()}" in present]
         if emptied:
             self._drop_partitions(emptied)
+        self._replaced.update(days)
         fs.remove_own_folder(self.spark, staging)
 
     def _drop_partitions(self, days: list[dt.date]) -> None:
@@ -132,6 +176,11 @@ class CandidateHistory:
             ~F.coalesce((F.col("updated_at") >= b) & (F.col("updated_at") < e), F.lit(False))))
 
     def partitions(self) -> list[dt.date]:
-        return sorted(dt.date.fromisoformat(n.split("=", 1)[1])
-                      for n in fs.list_dirs(self.spark, self.path)
-                      if n.startswith(PARTITION + "=") and "__HIVE_DEFAULT_PARTITION__" not in n)
+        """Days with rows, oldest first."""
+        days = {dt.date.fromisoformat(n.split("=", 1)[1])
+                for n in fs.list_dirs(self.spark, self.path)
+                if n.startswith(PARTITION + "=") and "__HIVE_DEFAULT_PARTITION__" not in n}
+        if self.base is not None:
+            known = self.base.select(PARTITION).filter(F.col(PARTITION).isNotNull()).distinct().collect()
+            days |= {r[PARTITION] for r in known} - self._replaced
+        return sorted(days)

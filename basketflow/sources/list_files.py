@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,24 +28,40 @@ def list_lines_text(lists: DataFrame) -> DataFrame:
                                     F.col("recommends")).alias("line"))
 
 
+@contextmanager
+def exporting(spark: SparkSession, lists: DataFrame, root: str,
+              begin: dt.date, end: dt.date) -> Iterator[str]:
+    """``export_lists`` that is taken back if the ``with`` block fails."""
+    target, run = range_folder(root, begin, end), uuid.uuid4().hex
+    staging, earlier = (f"{root.rstrip('/')}/_{kind}-{run}" for kind in ("staging", "earlier"))
+    (list_lines_text(lists).write.mode("errorifexists")
+     .option("maxRecordsPerFile", LINES_PER_FILE).text(staging))
+    replaces = fs.exists(spark, target)
+    if replaces:
+        fs.move(spark, target, earlier)
+    try:
+        fs.move(spark, staging, target)
+        yield target
+    except BaseException:
+        if not fs.exists(spark, staging):
+            fs.move(spark, target, staging)
+        if replaces:
+            fs.move(spark, earlier, target)
+        raise
+
+
 def export_lists(spark: SparkSession, lists: DataFrame, root: str,
                  begin: dt.date, end: dt.date) -> str:
     """Write the lists of ``[begin, end)`` as headerless TSV lines into the range's folder.
 
-    The complete output is written to a staging folder first; earlier output of the
-    same range is replaced only from that finished copy, other ranges are untouched.
-    If replacing it fails, the finished copy stays in its ``_staging`` folder.
+    The complete output is written to a staging folder first and then takes the place of
+    earlier output of the same range by a rename; other ranges are untouched. The earlier
+    output stays in an ``_earlier`` folder beside it, which readers skip.
     Commas stay unquoted: the text writer adds no quoting or escaping. Returns the
     range folder.
     """
-    target = range_folder(root, begin, end)
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (list_lines_text(lists).write.mode("errorifexists")
-     .option("maxRecordsPerFile", LINES_PER_FILE).text(staging))
-    (spark.read.text(staging).write.mode("overwrite")
-     .option("maxRecordsPerFile", LINES_PER_FILE).text(target))
-    fs.remove_own_folder(spark, staging)
-    return target
+    with exporting(spark, lists, root, begin, end) as folder:
+        return folder
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:

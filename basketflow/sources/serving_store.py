@@ -17,11 +17,15 @@ _PREFIX = "v="
 
 
 class ServingSnapshots:
-    """The serving table's snapshots under ``root``."""
+    """The serving table's snapshots under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``base`` is the table to start from while no snapshot is committed; it isn't copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def versions(self) -> list[int]:
         """Committed snapshot numbers, oldest first."""
@@ -38,6 +42,8 @@ class ServingSnapshots:
     def current(self) -> DataFrame:
         """The newest committed snapshot."""
         vs = self.versions()
+        if not vs and self.base is not None:
+            return self.base
         if not vs:
             raise FileNotFoundError(f"no committed serving snapshot under {self.root}")
         return self.spark.read.schema(schemas.SERVING).parquet(self._path(vs[-1]))
