@@ -55,7 +55,7 @@ def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the training mix takes of every document, in training order."""
     mixed = mixing.mix_sources(_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken",
-                        F.get("positions", F.lit(0)).alias("position")).orderBy("position")
+                        F.get("positions", F.lit(0)).alias("position")).orderBy("position", "doc_id")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
