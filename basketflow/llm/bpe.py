@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Sequence
 from functools import cache
@@ -18,6 +19,26 @@ _BESIDE_SPACE = re.compile(r" \s|\s ")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
+class Letters(dict):
+    """What a tokenizer's text steps make of each letter, as a table for ``str.translate``.
+
+    A letter they don't keep in one piece with its neighbours becomes a line break.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def after(self, start: str, text: str) -> str:
+        whole = start + text
+        parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(whole) if self.normalizer else whole)
+        return parts[0][0][len(start):] if len(parts) == 1 and parts[0][0].startswith(start) else "\n"
+
+    def __missing__(self, point: int) -> str:
+        self[point] = form = self.after("a", chr(point))
+        return form
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
@@ -37,6 +58,18 @@ class Encoder:
         self.drops_space = ids("a b") == ids("a") + ids("b") and not ids(" ")
         self.leads_space = ids("a b") == ids("a") + ids(" b")
         self.cache: dict[str, bytes] = {}
+        named = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = None
+        if self.tokenizer.pre_tokenizer and not any(name.strip().isalpha() for name in named):
+            self.letters = Letters(self.tokenizer)
+            self.letters[ord(" ")] = self.letters.after("", " a")[:-1] if self.leads_space else "\n"
+
+    def word_ids(self, piece: str) -> bytes | None:
+        """Ids of a word of letters, after a space or not; null if it needs the full way."""
+        if self.letters is None or not piece.removeprefix(" ").isalpha() or not unicodedata.is_normalized("NFC", piece):
+            return None
+        word = piece.translate(self.letters)
+        return None if "\n" in word else array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def pieces(self, text: str) -> list[str]:
         plain = not _RUNS.search(text)
@@ -56,10 +89,10 @@ class Encoder:
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; null is an empty text."""
         cut = [self.pieces(text or "") for text in texts]
-        new = list({piece for pieces in cut for piece in pieces} - self.cache.keys())
-        found = {}
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        found = {piece: self.word_ids(piece) for piece in {piece for pieces in cut for piece in pieces} - self.cache.keys()}
+        other = [piece for piece, encoded in found.items() if encoded is None]
+        for at in range(0, len(other), 10_000):
+            part = other[at:at + 10_000]
             for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 found[piece] = array("I", encoded.ids).tobytes()
         known = self.cache

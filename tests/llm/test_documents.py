@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -48,17 +49,23 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def plain_ids(path, text, end):
+@cache
+def plain_tokenizer(path):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return tokenizer
+
+
+def plain_ids(path, text, end):
+    return [*plain_tokenizer(path).encode(text or "", add_special_tokens=False).ids, end]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encoded_once_equal_whole_texts(rows, name):
     path = jobs.tokenizer_file(name)
     texts = [r[1] for r in rows] + ["a  b", " a b ", "a \n b", " x y", "don't  stop\x1c now \x85 .",
-                                    "so!, b_, c. .d\nE, f.\n", ", x. y,", "1., 2.\tz, '\nq", "a\0, b. c", "e\u0301, f. g's, h.\ni"]
+                                    "so!, b_, c. .d\nE, f.\n", ", x. y,", "1., 2.\tz, '\nq", "a\0, b. c", "e\u0301, f. g's, h.\ni",
+                                    "\u0130stanbul ΟΔΟΣ \u01c5 stra\u1e9ee \u1112\u1161\u11ab \ufb01n x\u0345 \u2126 ªº 漢字 \U0001d400b"]
     assert [np.frombuffer(x, "<u4").tolist() for x in bpe.Encoder(path).encode(texts)] == \
         [plain_ids(path, t, 0)[:-1] for t in texts]
 
