@@ -15,6 +15,8 @@ from basketflow.operators.ranking import filter_batch_range, score_candidates, u
 # Relative standard deviation of the distinct-count sketches: a 5% tolerance is five
 # standard deviations.
 DISTINCT_RSD = 0.01
+# Logarithm of the registers of the per-item sketches; their deviation is below 1%.
+REACH_REGISTERS_LOG2 = 14
 
 # Accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -22,10 +24,13 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_item_reach(history: DataFrame, begin=None, end=None) -> DataFrame:
     """Per recommended item, the approximate number of distinct customers that had it
-    as a candidate in the range."""
+    as a candidate in the range.
+
+    There is a sketch per item, and most items reach few customers, so these sketches
+    start as short lists of hashes and grow only with the customers they count."""
     rows = usable(filter_batch_range(history, begin, end))
-    return rows.groupBy("next_sku").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("approx_customers"))
+    reach = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", REACH_REGISTERS_LOG2))
+    return rows.groupBy("next_sku").agg(reach.cast("double").alias("approx_customers"))
 
 
 def approx_daily_buyers(purchases: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from basketflow.operators.joins import broadcast_if_bounded
 from basketflow.sources.tables import checkpoint_dir
 
 DAMPING = 0.85
+STEPS_PER_CHECKPOINT = 8
 
 
 def _require_checkpoint_dir(spark: SparkSession) -> None:
@@ -99,8 +100,13 @@ def item_rank(spark: SparkSession, model: DataFrame, k: int = config.SUCCESSORS_
 
     Edges run ``sku -> next_sku`` weighted by frequency; self pairs and NULL or zero
     frequencies are left out. A node without out-weight spreads its score evenly over
-    all nodes, so the scores sum to 1. Iterates until the total absolute change falls
-    below ``tolerance``. Output: ``sku, score``.
+    all nodes, so the scores sum to 1. Output: ``sku, score``.
+
+    What such nodes spread adds the same amount to every node, as the random jumps do.
+    It therefore only scales the result: the steps leave it out and the final scores are
+    divided by their sum. That makes a step one join and one sum, and
+    ``STEPS_PER_CHECKPOINT`` of them run as one job. Iterates until the total absolute
+    change over such a job falls below ``tolerance``.
     """
     _require_checkpoint_dir(spark)
     top = top_next_items(model, k)
@@ -113,29 +119,22 @@ def item_rank(spark: SparkSession, model: DataFrame, k: int = config.SUCCESSORS_
     out_w = links.groupBy("sku").agg(F.sum(F.col("frequency").cast("double")).alias("out"))
     edges = (links.join(out_w, "sku")
              .select(F.col("sku").alias("src"), F.col("next_sku").alias("dst"),
-                     (F.col("frequency").cast("double") / F.col("out")).alias("p"))
-             .checkpoint())
-    has_out = out_w.select(F.col("sku").alias("node"), F.lit(True).alias("has_out"))
-    state = (nodes.join(has_out, "node", "left")
-             .select("node", F.col("has_out").isNull().alias("dangling"),
-                     F.lit(1.0 / n).alias("r"))
+                     (F.lit(damping) * F.col("frequency").cast("double") / F.col("out")).alias("p"))
              .checkpoint())
-    dangling_mass = state.filter("dangling").agg(F.sum("r")).first()[0] or 0.0
-    base = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        flow = (edges.join(state.select(F.col("node").alias("src"), "r"), "src")
-                .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
-        nxt = (state.join(flow, state.node == flow.dst, "left")
-               .select("node", "dangling", F.col("r").alias("old"),
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                        + F.lit(dangling_mass / n))).alias("r")))
+    jumps = nodes.select("node", F.lit(1.0 / n).alias("r"))
+    state = jumps
+    for _ in range(0, max_iterations, STEPS_PER_CHECKPOINT):
+        nxt = state
+        for _ in range(STEPS_PER_CHECKPOINT):
+            flow = edges.join(nxt, F.col("src") == F.col("node")).select(
+                F.col("dst").alias("node"), (F.col("r") * F.col("p")).alias("r"))
+            nxt = flow.union(jumps).groupBy("node").agg(F.sum("r").alias("r"))
         nxt = nxt.checkpoint()
-        row = nxt.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("d")).first()
-        state = nxt.select("node", "dangling", "r")
-        dangling_mass = row["d"] or 0.0
-        if row["delta"] < tolerance:
+        change = nxt.join(state.withColumnRenamed("r", "old"), "node").agg(
+            F.sum(F.abs(F.col("r") - F.col("old"))).alias("change"), F.sum("r").alias("total")).first()
+        state = nxt
+        if change["change"] < tolerance * change["total"]:
             break
     else:
         raise RuntimeError("item rank did not converge")
-    return state.select(F.col("node").alias("sku"), F.col("r").alias("score"))
+    return state.select(F.col("node").alias("sku"), (F.col("r") / F.lit(change["total"])).alias("score"))

@@ -15,6 +15,7 @@ from basketflow import config
 from basketflow.functions import as_date, damped_weight, in_range, run_stamp
 from basketflow.operators import ranking
 from basketflow.operators.candidates import top_next_items
+from basketflow.operators.joins import broadcast_if_bounded
 from basketflow.operators.purchases import latest_basket, purchase_lines, source_ok, status_ok
 
 
@@ -74,7 +75,8 @@ def list_coverage(spark: SparkSession, orders: DataFrame, lines: DataFrame, prod
     model knows, and the covered share (NULL without buyers). Every date is listed."""
     baskets = run_day_baskets(orders, lines, products, first_day, last_day, cfg)
     model_skus = top_next_items(model, cfg.successors_per_sku).select("sku").distinct()
-    per_customer = (baskets.join(model_skus.withColumn("known", F.lit(True)), "sku", "left")
+    known = broadcast_if_bounded(model_skus.withColumn("known", F.lit(True)), bound=model)
+    per_customer = (baskets.join(known, "sku", "left")
                     .groupBy("run_date", "customer_id")
                     .agg(F.max(F.coalesce("known", F.lit(False))).alias("known")))
     counts = per_customer.groupBy("run_date").agg(

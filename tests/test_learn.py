@@ -31,6 +31,27 @@ def test_factorized_model_recovers_sequences(spark):
     assert got.groupBy("sku").count().agg(F.max("count")).first()[0] <= 2
 
 
+def test_factorized_model_keeps_64_bit_ids(spark):
+    # made-up ids that agree in their lower 32 bits
+    a, b, c = 1 + (1 << 32), 1 + (2 << 32), 1 + (3 << 32)
+    orders, lines = [], []
+    for customer in range(20):
+        for step, sku in enumerate((a, b, c)):
+            order = 3 * customer + step
+            orders.append((order, customer, f"2025-03-0{step + 1} 10:00:00", 1, 1, 5.0, f"2025-03-0{step + 1} 10:00:01"))
+            lines.append((order, sku, 1.0, 5.0))
+    got = learn.learn_next_item_model(table(spark, "shop_orders", orders), table(spark, "order_lines", lines),
+                                      table(spark, "products", [(i, str(i)) for i in (a, b, c)]), k=2).collect()
+    assert {r.sku: r.next_sku for r in got if r["rank"] == 1} == {a: b, b: c}
+    assert (a, c) in {(r.sku, r.next_sku) for r in got}  # two steps apart
+
+
+def test_item_numbers_are_unique_and_small(spark):
+    rows = learn.item_numbers(spark.range(0, 50_000, 10).select(F.col("id") * (1 << 30)), 16).collect()
+    numbers = {r.number for r in rows}
+    assert len(rows) == len(numbers) == 5_000 and min(numbers) >= 0 and max(numbers) < 10_000
+
+
 def test_reranker_beats_chance_on_held_out_days(spark, data_dir):
     scored = jobs.train_candidate_reranker(spark, os.path.join(data_dir, "sf0.01"))
     rows = scored.collect()
