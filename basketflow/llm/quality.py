@@ -1,60 +1,70 @@
 """Text quality by the perplexity of an interpolated modified Kneser-Ney model.
 
-The model is trained on trusted text and predicts each character from the three before
-it. Characters are folded to 64 symbols, so the table of all n-grams has a fixed size at
-any amount of text. Counts are summed over all trusted documents and joined, sharded by
-context, with the totals of their contexts and the shorter n-grams they fall back on.
+The model is trained on trusted text and predicts each character from the five before
+it, over all of Unicode and across word ends. Its table holds every n-gram of the trusted
+texts and grows with them. A text's surprise is a sum of one value per n-gram, so texts
+are scored by joining their n-gram counts with the table. N-grams that most texts share
+are looked up in a copy of bounded size first, which saves their share of the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from basketflow.operators.joins import broadcast_if_bounded
 from basketflow.llm.portions import for_python, in_portions
 from basketflow.llm.storage import stored
 
-ORDER, SYMBOL_BITS = 4, 6
-SYMBOLS = 1 << SYMBOL_BITS
+ORDER = 6
+EDGE = "\n" * (ORDER - 1)
 PRIOR_CHARS = 100
-QUANTILE, MARGIN = 0.998, 1.25
+QUANTILE = 0.998
 LEAST_DISCOUNT = 0.1
+SLOT_BITS, FILTER_BITS = 20, 26
+_FACTORS = np.random.default_rng(6).integers(1, 1 << 63, ORDER + 2, np.uint64) * np.uint64(2) + np.uint64(1)
+_LENGTHS = np.arange(1, ORDER + 1, dtype=np.uint64) * _FACTORS[ORDER]
 
 
 @dataclass
 class Model:
-    """``bits``: surprise of each n-gram's last character; ``mean``: of trusted text."""
+    """``table``: ``key, value, length, n`` of every n-gram; ``base``: bits of a character
+    of which nothing is known, to which the values of its n-grams are added."""
 
-    bits: np.ndarray
-    mean: float
+    table: DataFrame
+    base: float
 
 
-@cache
-def _symbol_of() -> np.ndarray:
-    """Symbol of each character: a-z and A-Z one each, classes for all others."""
-    table = (57 + np.arange(0x110000) % 7).astype(np.uint8)
-    table[:128] = 56
-    table[ord("0"):ord("9") + 1] = 54
-    table[[ord(c) for c in ".,;:"]] = 55
-    table[ord("a"):ord("z") + 1] = np.arange(2, 28)
-    table[ord("A"):ord("Z") + 1] = np.arange(28, 54)
-    table[[ord(c) for c in " \t\r\f\v"]] = 0
-    table[ord("\n")] = 1
-    return table
+@dataclass
+class Shared:
+    """The n-gram kept in each slot, and a bit filter of the keys of all others."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    others: np.ndarray
+
 
+def text_points(texts: list[str]) -> np.ndarray:
+    """Code points of all ``texts``, each between two edges of line breaks."""
+    points = np.frombuffer((EDGE + "".join(t + EDGE for t in texts)).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    points[points == 0] = 0xFFFD
+    return points
 
-def gram_codes(text: str | None) -> np.ndarray:
-    """Code of each character with the three before it; a text starts after spaces."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), _symbol_of()[points].astype(np.int32)])
-    return reduce(lambda code, i: code << SYMBOL_BITS | symbols[i:i + len(points)], range(ORDER), np.int32(0))
+
+def window_keys(points: np.ndarray, order: int = ORDER) -> Iterator[np.ndarray]:
+    """For each length up to ``order``, keys of the n-grams that end at each point from
+    place ``order`` on."""
+    n = len(points) - order + 1
+    total = np.zeros(n, np.uint64)
+    for back in range(order):
+        total += points[order - 1 - back:order - 1 - back + n] * _FACTORS[back]
+        yield total + _LENGTHS[back]
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
@@ -63,10 +73,30 @@ def count_grams(texts: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in in_portions(batch["text"]):
-                found, n = np.unique(np.concatenate([gram_codes(text) for text in part]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["gram", "n"])
-
-    return for_python(texts).select(F.col("text").cast("string")).mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+                points = text_points([text for text in part if text])
+                if len(points) < ORDER:
+                    continue
+                *_, keys = window_keys(points)
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                grams = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(points.astype(np.uint32), ORDER)[first])
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(f"<U{ORDER}").ravel().tolist(), pa.string()), pa.array(n)], ["gram", "n"])
+
+    return (for_python(texts).select(F.col("text").cast("string")).mapInArrow(counted, "gram string, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+@F.arrow_udf(LongType())
+def gram_key(grams: pa.Array) -> pa.Array:
+    """The key that ``window_keys`` gives an n-gram."""
+    texts = np.array(grams.to_pylist(), object)
+    sizes = np.array([len(t) for t in texts], int)
+    keys = np.zeros(len(texts), np.uint64)
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        points = np.frombuffer("".join(texts[at]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        *_, found = window_keys(points, int(size))
+        keys[at] = found[::size]
+    return pa.array(keys.view(np.int64))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -82,68 +112,110 @@ def train_model(trusted: DataFrame) -> Model:
     """The model of all n-grams of the trusted texts.
 
     Rows of ``text`` are all counted; null texts add nothing. Orders below the highest
-    count the different characters seen before an n-gram. The table has ``64 ** 4``
-    entries whatever the corpus.
+    count the different characters seen before an n-gram.
+
+    An n-gram's chance is its own share plus what its context leaves times the chance of
+    the shorter n-gram. In bits this is a sum: the shorter one's bits, those the context
+    leaves, and a correction for n-grams seen. Unseen ones have no correction and unseen
+    contexts leave all, so whatever the table lacks counts zero.
     """
     counts = [stored(count_grams(trusted), "grams")]
-    suffix = lambda k: F.col("gram").bitwiseAND(F.lit(SYMBOLS ** k - 1))
-    for k in range(ORDER - 1, 0, -1):
-        counts.insert(0, stored(counts[0].groupBy(suffix(k).alias("gram")).agg(F.count("*").alias("n")), "grams"))
-    table, shorter = np.full(SYMBOLS, 1 / SYMBOLS, np.float32), None
+    for _ in range(ORDER - 1):
+        counts.insert(0, stored(counts[0].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")), "grams"))
+    unseen = 1 / (counts[0].count() + 1)
+    base, shorter, values = -float(np.log2(unseen)), None, []
     for k, grams in enumerate(counts, 1):
         off = discounts(grams)
         cut = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-        context = F.shiftright("gram", SYMBOL_BITS).alias("context")
+        context = F.substring("gram", 1, k - 1).alias("context")
         totals = grams.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("rest"))
-        joined = grams.withColumn("context", context).join(totals, "context")
-        below = F.lit(1 / SYMBOLS)
+        joined, below = grams.withColumn("context", context).join(totals, "context"), F.lit(unseen)
         if shorter is not None:
-            joined = joined.join(shorter, suffix(k - 1) == F.col("short"))
-            below = F.col("below")
-        chance = stored(joined.select("gram", "n", "context", "rest",
-                                      ((F.col("n") - cut) / F.col("total") + F.col("rest") * below).alias("p")), "chances")
+            joined, below = joined.join(shorter, F.expr("substring(gram, 2)") == F.col("short")), F.col("below")
+        left = F.col("rest") * below
+        chance = stored(joined.select("gram", "n", left.alias("left"), ((F.col("n") - cut) / F.col("total") + left).alias("p")), "chances")
         shorter = chance.select(F.col("gram").alias("short"), F.col("p").alias("below"))
-        seen = chance.toPandas()
-        # n-grams never seen fall back on the shorter one, by what their context leaves
-        rest = np.ones(SYMBOLS ** (k - 1), np.float32)
-        rest[seen["context"]] = seen["rest"]
-        lower = table.reshape(1, -1, SYMBOLS)
-        table = (rest.reshape(-1, lower.shape[1], 1) * lower).ravel()
-        table[seen["gram"]] = seen["p"]
-    np.negative(np.log2(table, out=table), out=table)
-    mean = float(np.average(table[seen["gram"]], weights=seen["n"])) if len(seen) else 0.0
-    return Model(table.astype(np.float16), mean)
-
-
-def score_texts(docs: DataFrame, model: Model, prior_chars: int = PRIOR_CHARS) -> DataFrame:
-    """Add ``perplexity`` of each whole text; other columns stay.
-
-    It is two to the power of the mean bits per character, where ``prior_chars``
-    characters of the trusted text's mean keep short texts from scattering. A null or
-    empty text has that mean. A column already named so is replaced.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def perplexity(texts: pa.Array) -> pa.Array:
-        table, mean = sent.value.bits, sent.value.mean
-        found = []
-        for _, part in in_portions(texts):
-            for codes in map(gram_codes, part):
-                bits = table[codes].sum(dtype=np.float64) + prior_chars * mean
-                found.append(float(2 ** (bits / (len(codes) + prior_chars))))
-        return pa.array(found, pa.float64())
-
-    return for_python(docs).withColumn("perplexity", perplexity("text"))
-
-
-def perplexity_limits(trusted: DataFrame, model: Model, quantile: float = QUANTILE) -> DataFrame:
-    """``known, limit``: ``MARGIN`` times the perplexity that a share ``quantile`` of a
-    language's trusted texts stays within. The row with null is over all languages."""
-    found = stored(score_texts(trusted.select("lang", "text"), model).select("lang", "perplexity"), "trusted")
-    limit = (MARGIN * F.percentile_approx("perplexity", quantile, 10_000)).alias("limit")
-    return found.filter("lang is not null").groupBy(F.col("lang").alias("known")).agg(limit).union(
-        found.agg(F.lit(None).cast("string").alias("known"), limit))
+        values.append(chance.select("gram", "n", F.log2(F.col("left") / F.col("p")).alias("value")))
+        if k == 1:
+            base -= float(np.log2((totals.first() or {"rest": 1.0})["rest"]))
+        else:
+            values.append(totals.select(F.col("context").alias("gram"), F.lit(0).cast("long").alias("n"), (-F.log2("rest")).alias("value")))
+    table = values[0]
+    for more in values[1:]:
+        table = table.union(more)
+    table = table.groupBy("gram").agg(F.sum("value").alias("value"), F.max("n").alias("n"))
+    return Model(stored(table.select(gram_key("gram").alias("key"), "value", F.length("gram").alias("length"), "n"), "model"), base)
+
+
+def share_frequent(model: Model, slot_bits: int) -> Shared:
+    """The shortest and most frequent n-gram of each slot; the filter tells which other
+    keys can be in the table, so that only those are joined."""
+    slot = F.shiftrightunsigned("key", 64 - slot_bits).alias("slot")
+    best = model.table.groupBy(slot).agg(F.max_by(F.struct("key", "value"), F.struct(-F.col("length"), "n", "key")).alias("best"))
+    best = best.select("slot", "best.key", "best.value").toArrow()
+    keys, values = np.zeros(1 << slot_bits, np.uint64), np.zeros(1 << slot_bits, np.float64)
+    keys[best["slot"].to_numpy()] = best["key"].to_numpy().view(np.uint64)
+    values[best["slot"].to_numpy()] = best["value"].to_numpy()
+
+    @F.arrow_udf("long")
+    def place(found: pa.Array) -> pa.Array:
+        return pa.array(filter_place(found.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    at = model.table.select(place("key").alias("at"))
+    words = at.groupBy(F.shiftright("at", 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(at & 31 as int))")).alias("bits")).toArrow()
+    others = np.zeros(1 << FILTER_BITS - 5, np.uint32)
+    others[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return Shared(keys, values, others)
+
+
+def filter_place(keys: np.ndarray) -> np.ndarray:
+    return (keys * _FACTORS[ORDER + 1] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def text_id() -> list[Column]:
+    """96 bits that stand for a text."""
+    return [F.xxhash64("text").alias("text_id"), F.hash("text").alias("text_check")]
+
+
+def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataFrame:
+    """``text_id, text_check, bits, chars`` of each different text that isn't empty."""
+    sent = docs.sparkSession.sparkContext.broadcast(share_frequent(model, slot_bits))
+    base = model.base
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = sent.value
+        for batch in batches:
+            for start, part in in_portions(batch["text"]):
+                sizes = np.array([len(text) for text in part]) + len(EDGE)
+                starts = np.cumsum(sizes) - sizes
+                bits, places, rest = np.full(sizes.sum(), base), [], []
+                for keys in window_keys(text_points(part)):
+                    slot = (keys >> np.uint64(64 - slot_bits)).astype(np.int64)
+                    hit = shared.keys[slot] == keys
+                    bits += shared.values[slot] * hit
+                    missed = np.flatnonzero(~hit)
+                    at = filter_place(keys[missed])
+                    missed = missed[(shared.others[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)]
+                    places.append(missed)
+                    rest.append(keys[missed])
+                text = np.searchsorted(starts, np.concatenate(places), "right") - 1
+                rest = np.concatenate(rest)[np.argsort(text, kind="stable")].view(np.int64)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(part)))]).astype(np.int32)
+                ids = batch.slice(start, len(part))
+                yield pa.RecordBatch.from_arrays(
+                    [ids["text_id"], ids["text_check"], pa.array(np.add.reduceat(bits, starts)), pa.array(sizes),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rest))],
+                    ["text_id", "text_check", "bits", "chars", "rest"])
+
+    texts = for_python(docs).select(F.col("text").cast("string")).filter("text != ''").select("text", *text_id())
+    ids = ["text_id", "text_check"]
+    found = stored(texts.mapInArrow(scored, "text_id long, text_check int, bits double, chars long, rest array<long>")
+                   .dropDuplicates(ids), "surprise")
+    grams = found.select(*ids, F.explode("rest").alias("key")).groupBy(*ids, "key").agg(F.count("*").alias("times"))
+    more = grams.join(model.table.select("key", "value"), "key").groupBy(*ids).agg(F.sum(F.col("times") * F.col("value")).alias("more"))
+    return stored(found.drop("rest").join(more, ids, "left").select(
+        *ids, (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "chars"), "surprise")
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -151,19 +223,32 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
 
     ``docs`` has ``doc_id, text, lang``. The trusted documents are those whose doc_id is
     in the one column of ``trusted_ids``: three quarters of them train the model, and the
-    others, new to it as the rest of the corpus is, set the limits. A language without trusted
-    texts, or none, has the limit over all languages. Without any trusted text, nothing
-    can be judged and every document is accepted.
+    others, new to it as the rest of the corpus is, set the limits: the perplexity that a
+    share ``quantile`` of a language's texts stays within. A language with too few texts
+    to tell has the limit over all languages. Without any trusted text, nothing can be
+    judged and every document is accepted.
+
+    Perplexity is two to the power of the mean bits per character, where ``PRIOR_CHARS``
+    characters of the trusted texts' mean keep short texts from scattering. A null or
+    empty text has that mean.
     """
-    trusted_ids = trusted_ids.toDF("trusted_id").distinct()
-    trusted = docs.join(broadcast_if_bounded(trusted_ids), F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    trusted_ids = broadcast_if_bounded(trusted_ids.toDF("trusted_id").distinct())
     new_to_model = F.pmod(F.xxhash64("doc_id", F.lit("limits")), F.lit(4)) == 0
-    model = train_model(trusted.filter(~new_to_model))
-    limits = stored(perplexity_limits(trusted.filter(new_to_model), model, quantile), "limits")
-    overall = limits.filter("known is null").first()["limit"]
+    trusted = lambda rows: rows.join(trusted_ids, F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    model = train_model(trusted(docs.filter(~new_to_model)))
     kept = [c for c in docs.columns if c.lower() not in ("perplexity", "limit", "accepted")]
-    limits = broadcast_if_bounded(limits.filter("known is not null"))
-    return (score_texts(docs.select(kept), model).join(limits, F.col("lang") == F.col("known"), "left").drop("known")
+    found = broadcast_if_bounded(surprise(docs, model))
+    scored = docs.select(*kept, *text_id()).join(found, ["text_id", "text_check"], "left")
+    new = stored(trusted(scored.filter(new_to_model)).select("lang", "bits", "chars"), "trusted")
+    mean = new.agg(F.sum("bits") / F.sum("chars")).first()[0] or 0.0
+    bits, chars = F.coalesce("bits", F.lit(0.0)), F.coalesce("chars", F.lit(0))
+    perplexity = F.pow(F.lit(2.0), (bits + PRIOR_CHARS * mean) / (chars + PRIOR_CHARS)).alias("perplexity")
+    limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
+    new = new.select("lang", perplexity)
+    overall = new.agg(limit).first()["limit"]
+    limits = stored(new.filter("lang is not null").groupBy(F.col("lang").alias("known")).agg(limit, F.count("*").alias("texts"))
+                    .filter(F.col("texts") * (1 - quantile) >= 1).drop("texts"), "limits")
+    return (scored.select(*kept, perplexity).join(broadcast_if_bounded(limits), F.col("lang") == F.col("known"), "left").drop("known")
             .withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double")))
             .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))
 

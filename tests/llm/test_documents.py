@@ -1,5 +1,6 @@
 """Text operators against brute force, round trips and held-out accuracy."""
 
+import math
 import os
 import random
 import zlib
@@ -302,10 +303,52 @@ def test_out_of_place_distance():
     assert lang == "x" and score == pytest.approx(1 - 3 * (len(codes) - (a == codes[0])) / (3 * len(codes))) or a in codes
 
 
-def test_model_is_a_distribution(docs):
-    model = quality.train_model(docs)
-    chance = 2.0 ** -model.bits.astype(float).reshape(-1, quality.SYMBOLS)
-    assert np.allclose(chance.sum(1), 1, atol=0.01)
+def test_surprise_follows_a_distribution(spark):
+    texts = ["the cat sat on the mat", "the dog sat", "мир и the cat"]
+    size, edge = quality.ORDER, quality.EDGE
+    windows = lambda text: [(edge + text + edge)[i:i + size] for i in range(len(text + edge))]
+    counts = [Counter(w for text in texts for w in windows(text))]
+    for _ in range(size - 1):
+        counts.insert(0, Counter(gram[1:] for gram in counts[0]))
+    off = []
+    for found in counts:
+        n = [sum(v == i for v in found.values()) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off.append([min(i, max(0.1, i - (i + 1) * y * n[i] / n[i - 1])) for i in (1, 2, 3)] if all(n) else [0.5, 0.75, 1.0])
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[0]) + 1)
+        found, cuts = counts[len(gram) - 1], off[len(gram) - 1]
+        after = [n for other, n in found.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n, rest = found[gram], sum(cuts[min(m, 3) - 1] for m in after)
+        return (n - (cuts[min(n, 3) - 1] if n else 0) + rest * chance(gram[1:])) / sum(after)
+
+    assert sum(chance("e cat"[-size + 1:] + c) for c in [*counts[0], "?"]) == pytest.approx(1)
+    model = quality.train_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    for text in (texts[0], "the mat и cat?"):
+        row = quality.surprise(spark.createDataFrame([(text,)], "text string"), model).first()
+        assert row.bits == pytest.approx(-sum(math.log2(chance(w)) for w in windows(text)))
+
+
+def test_joined_and_shared_values_agree(docs):
+    model = quality.train_model(docs.filter("doc_id % 2 = 0"))
+    shared, joined = ({r.text_id: r.bits for r in quality.surprise(docs, model, slot_bits).collect()} for slot_bits in (21, 2))
+    assert len(shared) > 1 and joined == pytest.approx(shared)
+
+
+def test_garbled_text_of_other_scripts_is_told_apart(spark):
+    # made up for the test: Russian words in sentences, and the same letters shuffled
+    words = "мы идём домой через старый парк потом вечером читаем новую книгу вместе".split()
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(60)]
+    garbled = ["".join(rng.sample(text, len(text))) for text in texts[:10]]
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate(texts + garbled)], "doc_id long, text string, lang string")
+    got = quality.classify_quality(docs, spark.range(50)).collect()
+    assert not any(r.accepted for r in got if r.doc_id >= 60)
+    assert sum(r.accepted for r in got if r.doc_id < 60) >= 55
 
 
 def test_quality_separates_held_out_labels(spark, data_dir):
@@ -316,7 +359,7 @@ def test_quality_separates_held_out_labels(spark, data_dir):
     got = quality.classify_quality(docs, trusted).join(labels, "doc_id").filter("doc_id % 2 = 1 and toxic = 0").collect()
     good = [r.accepted for r in got if r.quality == 1]
     bad = [r.accepted for r in got if r.quality == 0]
-    assert sum(good) / len(good) > 0.95 and sum(bad) / len(bad) < 0.4
+    assert sum(good) / len(good) > 0.95 and sum(bad) / len(bad) < 0.2
 
 
 def test_quality_of_odd_tables(docs, rows, empty):
