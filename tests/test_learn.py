@@ -46,6 +46,13 @@ def test_factorized_model_keeps_64_bit_ids(spark):
     assert (a, c) in {(r.sku, r.next_sku) for r in got}  # two steps apart
 
 
+def test_all_pairs_two_steps_apart_are_reached(spark):
+    steps = {(1, via) for via in range(10, 60)} | {(via, 100 + via) for via in range(10, 60)} | {(s, 10) for s in range(200, 230)}
+    got = learn.reachable_pairs(spark.createDataFrame(sorted(steps), "sku long, next_sku long"), portion_rows=4).collect()
+    two = {(a, d) for a, b in steps for c, d in steps if b == c}
+    assert len(got) == len(steps | two) and {tuple(r) for r in got} == steps | two
+
+
 def test_item_numbers_are_unique_and_small(spark):
     rows = learn.item_numbers(spark.range(0, 50_000, 10).select(F.col("id") * (1 << 30)), 16).collect()
     numbers = {r.number for r in rows}
