@@ -729,7 +729,7 @@ def learn_next_item_model(spark: SparkSession, tables_dir: str, cutoff=None) ->
 
 def train_candidate_reranker(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
                              split_day=None, horizon_days: int = 7) -> DataFrame:
-    """Listed items of the later run days scored by a reranker trained on earlier days
+    """All candidates of the later run days ranked by a reranker trained on earlier days
     (default: the history's run days, split after four fifths of them)."""
     from basketflow.operators import learn
     t = Tables(spark, tables_dir)
