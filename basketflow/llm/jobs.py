@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm import (epsilon_join, language, mixing, packing, quality, simhash, slots, token_files, top_k)
+from basketflow.llm import (clustering, epsilon_join, language, mixing, packing, quality, simhash, slots, token_files, top_k)
 from basketflow.llm.vectors import is_finite
 from basketflow.sources.tables import shared_work_dir, table_path
 
 SHARDS = 24
 QUERY_EVERY = 50
 HELD_OUT = 2
+CLUSTERS, ROUNDS, DIMENSIONS = 40, 5, 64
 
 
 def tokenizer_file(name: str) -> str:
@@ -105,3 +106,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document in training sequences of 2,048 tokens."""
     pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding after five rounds of k-means with 40 centroids."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", integer_vector(F.col("embedding")).alias("vector"))
+    vectors = vectors.filter(F.size("vector") == DIMENSIONS)
+    found = clustering.cluster_vectors(vectors, clustering.first_by_hash(vectors, CLUSTERS, "2"), ROUNDS)
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
