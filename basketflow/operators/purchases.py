@@ -93,3 +93,9 @@ def latest_basket(purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     keys = [*by, "customer_id"]
     latest = (purchases.groupBy(*keys).agg(F.max("created_at").alias("created_at")))
     return purchases.join(latest, [*keys, "created_at"], "left_semi").select(*purchases.columns)
+
+
+def best_sellers(purchases: DataFrame, k: int = config.ITEMS_PER_LIST) -> list[int]:
+    """The ``k`` SKUs with the most distinct customers, ties by smaller SKU."""
+    buyers = purchases.select("sku", "customer_id").distinct().groupBy("sku").agg(F.count("customer_id").alias("buyers"))
+    return [r["sku"] for r in buyers.orderBy(F.desc("buyers"), "sku").limit(k).collect()]

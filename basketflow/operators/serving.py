@@ -6,19 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow import config
-from basketflow.functions import as_timestamp, days_after, parse_item_id, parse_user_id
+from basketflow.functions import as_timestamp, days_after, join_ids, parse_item_id, parse_user_id
+from basketflow.operators.joins import broadcast_if_bounded
 
 SERVING_COLUMNS = ("site_id", "user_id", "recommends", "status", "update_date")
 
+# What a serving row shows without any recommendation.
+EMPTY_LIST = "0"
+
+
+def _fields(line: Column) -> Column:
+    return F.split(F.regexp_replace(line, "\\r\\z", ""), "\t", -1)
+
+
+def line_user(line: Column) -> Column:
+    """The user id of a list line, or NULL; the line need not have a list."""
+    return parse_user_id(F.get(_fields(line), 0))
+
 
 def _parsed(list_lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    no_cr = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-    fields = F.split(no_cr, "\t", -1)
-    return list_lines.select(
-        "file_name", "line_no", "line",
-        parse_user_id(F.get(fields, 0)).alias("user_id"),
-        F.get(fields, 1).alias("recommends"))
+    return list_lines.select("file_name", "line_no", "line", line_user(F.col("line")).alias("user_id"),
+                             F.get(_fields(F.col("line")), 1).alias("recommends"))
 
 
 def _good(df: DataFrame) -> Column:
@@ -129,6 +137,37 @@ def explode_serving_lists(serving: DataFrame) -> DataFrame:
             .filter(F.col("item_id").isNotNull()))
 
 
+def repair_lists(serving: DataFrame, products: DataFrame, fallback: list[int], as_of) -> DataFrame:
+    """The serving table with only catalog items in its lists.
+
+    Items are read as in ``explode_serving_lists``; those whose SKU is in ``products`` stay, in
+    their order. A row left without items, a NULL list included, gets the ``fallback`` items,
+    or stays as it was without any. Changed rows are stamped ``as_of``. Each different list is
+    repaired once, however many rows show it.
+    """
+    texts = serving.select("recommends").filter(F.col("recommends").isNotNull()).distinct()
+    items = texts.select("recommends", F.posexplode(F.split("recommends", ",", -1)).alias("pos", "element"))
+    items = items.select("recommends", "pos", parse_item_id(F.col("element")).alias("sku"))
+    known = items.join(broadcast_if_bounded(products.select("sku").distinct()), "sku")
+    kept = F.array_sort(F.collect_list(F.struct("pos", "sku")))["sku"]
+    repaired = known.groupBy("recommends").agg(join_ids(kept).alias("repaired"))
+    spare = F.lit(",".join(map(str, fallback)) or None).cast("string")
+    old, new = F.col("recommends"), F.coalesce("repaired", spare, "recommends")
+    return serving.join(repaired, "recommends", "left").select(
+        "site_id", "user_id", new.alias("recommends"), "status",
+        F.when(new.eqNullSafe(old), F.col("update_date")).otherwise(as_timestamp(as_of)).alias("update_date"))
+
+
+def take_back_lists(serving: DataFrame, affected: DataFrame, lists: DataFrame, as_of) -> DataFrame:
+    """The serving table with the ``user_id, recommends`` of ``lists`` for the ``affected``
+    users, or the placeholder 0 for those without one. All their rows are stamped ``as_of``."""
+    found = affected.select("user_id").distinct().join(lists, "user_id", "left").select(
+        "user_id", F.coalesce("recommends", F.lit(EMPTY_LIST)).alias("back"))
+    return serving.join(found, "user_id", "left").select(
+        "site_id", "user_id", F.coalesce("back", "recommends").alias("recommends"), "status",
+        F.when(F.col("back").isNull(), F.col("update_date")).otherwise(as_timestamp(as_of)).alias("update_date"))
+
+
 def audit_serving(serving: DataFrame) -> DataFrame:
     """Per-site health: rows, users, users with several rows, empty lists, disabled rows."""
     rec = F.col("recommends")

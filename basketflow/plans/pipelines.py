@@ -1,7 +1,8 @@
 """The nightly pipelines with their sinks: candidate history, list files and serving.
 
-Every pipeline computes and stages its results before it changes any table, so a
-failing stage raises and leaves history, files and serving as they were.
+Every pipeline computes and stages its results before it changes any table, and tables
+that change together are published together, so a job that fails or stops leaves history
+and serving as they were.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from basketflow.plans import nightly
 from basketflow.sources import list_files
 from basketflow.sources.history import PARTITION, CandidateHistory
 from basketflow.sources.serving_store import ServingSnapshots
+from basketflow.sources.versions import publish
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,8 @@ def backfill(inputs: Inputs, history: CandidateHistory, first_day: dt.date, last
              run_time: dt.time = config.RUN_TIME, cfg: config.RecommendConfig = config.DEFAULTS) -> None:
     """Replace every run day from ``first_day`` to ``last_day`` with a regenerated batch.
 
-    All days are generated in one job and each day's partition is swapped as a unit; a
-    day whose window has no basket ends up empty and its partition is dropped. Rerunning
-    an interrupted backfill gives the same history.
+    All days are generated in one job and change together; a day whose window has no
+    basket ends up without a partition. An interrupted backfill changes nothing.
     """
     history.rewrite_days(_days(first_day, last_day), lambda _old: nightly.generate_for_run_days(
         inputs.orders, inputs.lines, inputs.products, inputs.model, first_day, last_day,
@@ -147,9 +148,9 @@ def daily_run(spark: SparkSession, inputs: Inputs, history: CandidateHistory,
     the day's list file and publish the lists to serving; returns the new serving.
 
     The batch, the lists and the new serving table are all computed and staged before
-    the first write to history, files or serving. The new serving snapshot is the commit
-    point: if it or an earlier write fails, the batch and the list file are taken back,
-    so a rerun starts from the same tables.
+    the first write to history, files or serving. History and serving have one commit; the
+    list file is taken back if that fails. If the process dies, a rerun starts from the same
+    history and serving and replaces the list file.
     """
     day = as_of.date()
     nxt = day + dt.timedelta(days=1)
@@ -162,5 +163,7 @@ def daily_run(spark: SparkSession, inputs: Inputs, history: CandidateHistory,
     new_serving = stage(serving_ops.upsert_serving(
         snapshots.current(), lists.withColumnRenamed("customer_id", "user_id"), as_of, cfg),
         f"{work_dir}/serving")
-    with history.appending(batch), list_files.exporting(spark, lists, lists_root, day, nxt):
-        return snapshots.publish(new_serving)
+    changes = snapshots.replaced(new_serving), history.appended(batch)
+    with list_files.exporting(spark, lists, lists_root, day, nxt):
+        publish(*changes)
+    return snapshots.current()

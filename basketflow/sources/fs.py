@@ -45,3 +45,23 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(q.getParent())
     if fs.exists(q) or not fs.rename(p, q):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all; ``path`` must not exist."""
+    fs, p = _fs_path(spark, path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.part")
+    stream = fs.create(part, False)
+    stream.write(text.encode())
+    stream.close()
+    move(spark, part.toString(), path)

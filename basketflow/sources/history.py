@@ -2,29 +2,32 @@
 
 ``batch_date`` is the calendar date of ``updated_at``, so each nightly batch lands in
 the partition of its run day and range reads prune to the partitions they need.
-Appends never check for duplicates. Rewrites (idempotent reruns, backfills, deleting a
-time range, compaction) first stage the complete new content of the affected
-partitions in a fresh folder, then swap exactly those partitions in: untouched
-partitions are never rewritten, the job never overwrites a path it is reading, and a
-partition that ends up empty is dropped.
+Appends never check for duplicates. Every write puts its rows into a folder of its own. A
+version of the history is a list of day partitions of such folders, and readers follow
+the newest version. Appends add partitions to it; rewrites (idempotent reruns, backfills,
+deleting a time range, compaction) replace those of the days they concern. Either becomes
+visible as a whole when its version is published.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow import schemas
 from pyspark.sql import types as T
+
+from basketflow import schemas
 from basketflow.operators.candidates import CANDIDATE_COLUMNS
 from basketflow.sources import fs
+from basketflow.sources.versions import Change, Versions, publish
 
 PARTITION = "batch_date"
+WRITE = "write"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's name for the partition of rows without a stamp
 HISTORY_SCHEMA = T.StructType(schemas.CANDIDATES.fields + [T.StructField(PARTITION, T.DateType(), True)])
 
 
@@ -39,130 +42,103 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", PARTITION)
 
 
-def _dates(days: Iterable[dt.date]) -> list[Column]:
-    return [F.lit(d.isoformat()).cast("date") for d in sorted(days)]
+def _in_days(names: set[str]) -> Column:
+    """Whether a row lies in one of the partitions, named by their dates or ``NO_DAY``."""
+    days = [F.lit(name).cast("date") for name in sorted(names - {NO_DAY})]
+    dated = F.coalesce(F.col(PARTITION).isin(days), F.lit(False)) if days else F.lit(False)
+    return dated | F.col(PARTITION).isNull() if NO_DAY in names else dated
 
 
-def _ddl() -> str:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.CANDIDATES.fields)
-    return f"{cols}, `{PARTITION}` date"
+def _day_of(partition: str) -> str:
+    return partition.split(f"/{PARTITION}=")[1]
 
 
 class CandidateHistory:
     """A candidate history table at ``path``.
 
     ``base`` holds rows to start from without copying them: ``path`` then receives only
-    appended rows and days that a rewrite replaces, and reads put both together. Which
-    days of ``base`` are replaced is known to this object alone.
+    appended rows and days that a rewrite replaces, and reads put both together. Read
+    ``path`` through this class: plain Parquet readers would also see replaced days.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = None if base is None else with_batch_date(base)
-        self._replaced: set[dt.date] = set()
+        self.versions = Versions(spark, path)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, rows: DataFrame) -> "CandidateHistory":
-        """Write ``rows`` as a new history at ``path``; fails if the path already exists."""
-        with_batch_date(schemas.conform(rows, schemas.CANDIDATES, "candidate_history")) \
-            .write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
-        return cls(spark, path)
+        """Write ``rows`` as a new history at ``path``; fails if there is one already."""
+        history = cls(spark, path)
+        if history.versions.newest()[0]:
+            raise FileExistsError(f"{path} already holds a candidate history")
+        history.append(schemas.conform(rows, schemas.CANDIDATES, "candidate_history"))
+        return history
+
+    def _newest(self) -> tuple[int, list[str], set[str]]:
+        """Number, partitions and replaced days of ``base`` of the newest version."""
+        number, content = self.versions.newest()
+        return (number, content["partitions"], set(content["replaced"])) if content else (0, [], set())
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self.versions.newest()[0] > 0
 
     def read(self, with_partition: bool = False) -> DataFrame:
         """The history rows; ``with_partition`` keeps the ``batch_date`` column."""
-        if self.base is None:
-            df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path)
-        else:
-            df = self.base
-            if self._replaced:
-                df = df.filter(F.coalesce(~F.col(PARTITION).isin(_dates(self._replaced)), F.lit(True)))
-            if fs.exists(self.spark, self.path):
-                df = df.unionByName(self.spark.read.schema(HISTORY_SCHEMA).parquet(self.path))
+        _, partitions, replaced = self._newest()
+        if self.base is None and not partitions:
+            df = self.spark.createDataFrame([], HISTORY_SCHEMA)
+        elif partitions:
+            df = (self.spark.read.schema(HISTORY_SCHEMA).option("basePath", self.path)
+                  .parquet(*[f"{self.path}/{p}" for p in partitions]).select(*HISTORY_SCHEMA.fieldNames()))
+        if self.base is not None:
+            kept = self.base.filter(~_in_days(replaced)) if replaced else self.base
+            df = kept.unionByName(df) if partitions else kept
         return df if with_partition else df.drop(PARTITION)
 
-    @contextmanager
-    def appending(self, batch: DataFrame) -> Iterator[None]:
-        """``append`` that is taken back if the ``with`` block fails.
-
-        The batch is written aside and its files are then moved into their partitions.
-        """
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        _by_day(with_batch_date(batch)).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-        files = [f"{day}/{name}" for day in fs.list_dirs(self.spark, staging)
-                 for name in fs.list_files(self.spark, f"{staging}/{day}")]
-        moved = []
-        try:
-            for name in files:
-                fs.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
-                moved.append(name)
-            yield
-        except BaseException:
-            for name in moved:
-                fs.move(self.spark, f"{self.path}/{name}", f"{staging}/{name}")
-            raise
-        finally:
-            fs.remove_own_folder(self.spark, staging)
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows into a fresh folder and return its day partitions."""
+        folder = f"{WRITE}={uuid.uuid4().hex}"
+        _by_day(with_batch_date(rows)).write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
+        return [f"{folder}/{day}" for day in fs.list_dirs(self.spark, f"{self.path}/{folder}") if day.startswith(PARTITION)]
+
+    def _change(self, after: int, partitions: list[str], replaced: set[str]) -> Change:
+        replaced = [] if self.base is None else sorted(replaced)
+        return self.versions.change({"partitions": partitions, "replaced": replaced}, after)
+
+    def appended(self, batch: DataFrame) -> Change:
+        """Write a batch; it joins the history when the returned change is published."""
+        number, partitions, replaced = self._newest()
+        return self._change(number, partitions + self._write(batch), replaced)
 
     def append(self, batch: DataFrame) -> None:
         """Append a batch as it is: no duplicate check, so a rerun appends again."""
-        with self.appending(batch):
-            pass
-
-    def rewrite_days(self, days: Iterable[dt.date],
-                     rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions of ``days`` by ``rewrite(their current rows)``.
-
-        ``rewrite`` returns the complete new content of those days (history columns);
-        rows for other days are never written. The new content is staged first, so a
-        failure before the swap leaves the history as it was; the swap moves whole
-        partitions with Spark's dynamic partition overwrite. If the swap fails, the staged
-        copy stays in its ``_staging`` folder, so no rows are lost.
-        """
-        days = sorted(set(days))
-        if not days:
-            return
-        day_lits = _dates(days)
-        current = self.read(with_partition=True).filter(F.col(PARTITION).isin(day_lits)) \
-            if self.base is not None or fs.exists(self.spark, self.path) else None
-        old = current.drop(PARTITION) if current is not None else \
-            self.spark.createDataFrame([], schemas.CANDIDATES)
-        new = with_batch_date(rewrite(old)).filter(F.col(PARTITION).isin(day_lits))
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        _by_day(new).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-        filled = {dt.date.fromisoformat(n.split("=", 1)[1])
-                  for n in fs.list_dirs(self.spark, staging) if n.startswith(PARTITION + "=")}
-        if filled:
-            staged = self.spark.read.schema(HISTORY_SCHEMA).parquet(staging)
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PARTITION).parquet(self.path))
-        present = set(fs.list_dirs(self.spark, self.path))
-        emptied = [d for d in days if d not in filled and f"{PARTITION}={d.isoformat()}" in present]
-        if emptied:
-            self._drop_partitions(emptied)
-        self._replaced.update(days)
-        fs.remove_own_folder(self.spark, staging)
-
-    def _drop_partitions(self, days: list[dt.date]) -> None:
-        """Drop partitions by overwriting each with no rows through a session-scoped table."""
-        name = f"bf_history_{uuid.uuid4().hex[:12]}"
-        empty = f"bf_empty_{uuid.uuid4().hex[:12]}"
-        spark = self.spark
-        spark.sql(f"CREATE TABLE {name} ({_ddl()}) USING parquet "
-                  f"PARTITIONED BY ({PARTITION}) LOCATION '{self.path}'")
-        spark.createDataFrame([], schemas.CANDIDATES).createOrReplaceTempView(empty)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        try:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-            cols = ", ".join(f"`{c}`" for c in CANDIDATE_COLUMNS)
-            for d in days:
-                spec = f"PARTITION ({PARTITION} = DATE'{d.isoformat()}')"
-                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec}")
-                spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {cols} FROM {empty}")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.catalog.dropTempView(empty)
+        publish(self.appended(batch))
+
+    def rewritten(self, days: Iterable[dt.date | None], rewrite: Callable[[DataFrame], DataFrame]) -> Change:
+        """Write ``rewrite(current rows of days)``, the complete new content of those days
+        (history columns; rows for other days are left out). It takes their place when the
+        returned change is published; a day without rows then has no partition. None stands
+        for the rows without a stamp."""
+        named = {day.isoformat() if day else NO_DAY for day in days}
+        number, partitions, replaced = self._newest()
+        current = self.read(with_partition=True).filter(_in_days(named)).drop(PARTITION)
+        new = self._write(with_batch_date(rewrite(current)).filter(_in_days(named))) if named else []
+        return self._change(number, [p for p in partitions if _day_of(p) not in named] + new, replaced | named)
+
+    def rewrite_days(self, days: Iterable[dt.date | None], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """``rewritten``, published at once."""
+        days = list(days)
+        if days:
+            publish(self.rewritten(days, rewrite))
+
+    def without(self, condition: Column) -> Change:
+        """Write the days that hold rows for which ``condition`` is true anew, without those rows."""
+        rows = self.read(with_partition=True)
+        days = [r[PARTITION] for r in rows.filter(condition).select(PARTITION).distinct().collect()]
+        return self.rewritten(days, lambda old: old.filter(~F.coalesce(condition, F.lit(False))))
 
     def delete_time_range(self, begin: dt.datetime, end: dt.datetime) -> None:
         """Remove rows with ``begin <= updated_at < end``; rows without a stamp stay."""
@@ -177,10 +153,9 @@ class CandidateHistory:
 
     def partitions(self) -> list[dt.date]:
         """Days with rows, oldest first."""
-        days = {dt.date.fromisoformat(n.split("=", 1)[1])
-                for n in fs.list_dirs(self.spark, self.path)
-                if n.startswith(PARTITION + "=") and "__HIVE_DEFAULT_PARTITION__" not in n}
+        _, partitions, replaced = self._newest()
+        days = {dt.date.fromisoformat(_day_of(p)) for p in partitions if _day_of(p) != NO_DAY}
         if self.base is not None:
             known = self.base.select(PARTITION).filter(F.col(PARTITION).isNotNull()).distinct().collect()
-            days |= {r[PARTITION] for r in known} - self._replaced
+            days |= {r[PARTITION] for r in known if r[PARTITION].isoformat() not in replaced}
         return sorted(days)

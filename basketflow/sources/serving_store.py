@@ -1,59 +1,67 @@
-"""Versioned snapshots of the serving table.
+"""Versioned snapshots of tables that are rewritten as a whole, such as serving.
 
-Each publish writes a complete new snapshot into its own folder ``v=<number>`` and
-becomes current only when Spark commits it (the ``_SUCCESS`` marker), so a failed
-publish leaves the previous snapshot current and readers never see a partial table.
-Old snapshots stay until the operator's retention policy removes them.
+Each publish writes a complete new snapshot into a folder of its own, which becomes
+current when its version is published. A failed publish leaves the previous snapshot
+current and readers never see a partial table. Old snapshots stay until the operator's
+retention policy removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from basketflow import schemas
-from basketflow.sources import fs
-
-_PREFIX = "v="
+from basketflow.sources.versions import Change, Versions, publish
 
 
-class ServingSnapshots:
-    """The serving table's snapshots under ``root``.
+class TableSnapshots:
+    """The snapshots of one table under ``root``.
 
-    ``base`` is the table to start from while no snapshot is committed; it isn't copied.
+    ``base`` is the table to start from while no snapshot is published; it isn't copied.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self.base = base
+        self._versions = Versions(spark, root)
 
     def versions(self) -> list[int]:
-        """Committed snapshot numbers, oldest first."""
-        out = []
-        for name in fs.list_dirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                if fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+        """Numbers of all published snapshots, oldest first."""
+        return list(range(1, self._versions.newest()[0] + 1))
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:08d}"
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
     def current(self) -> DataFrame:
-        """The newest committed snapshot."""
-        vs = self.versions()
-        if not vs and self.base is not None:
-            return self.base
-        if not vs:
-            raise FileNotFoundError(f"no committed serving snapshot under {self.root}")
-        return self.spark.read.schema(schemas.SERVING).parquet(self._path(vs[-1]))
-
-    def publish(self, serving: DataFrame) -> DataFrame:
-        """Write ``serving`` as the next snapshot and return it, read back.
-
-        The write fails rather than overwrite when another publish took the same number.
-        """
-        vs = self.versions()
-        path = self._path((vs[-1] if vs else 0) + 1)
-        schemas.conform(serving, schemas.SERVING, "serving").write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(schemas.SERVING).parquet(path)
+        """The newest published snapshot."""
+        number, folder = self._versions.newest()
+        if number:
+            return self._read(folder)
+        if self.base is None:
+            raise FileNotFoundError(f"no published snapshot under {self.root}")
+        return self.base
+
+    def replaced(self, rows: DataFrame) -> Change:
+        """Write ``rows`` as a snapshot; it becomes current when the returned change is published."""
+        number, folder = self._versions.newest()[0], f"snapshot-{uuid.uuid4().hex}"
+        schemas.conform(rows, self.schema, "snapshot").write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return self._versions.change(folder, number)
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the current snapshot and return it, read back. Raises
+        ChangedMeanwhile if another publish came in between."""
+        change = self.replaced(rows)
+        publish(change)
+        return self._read(change.content)
+
+
+class ServingSnapshots(TableSnapshots):
+    """The snapshots of the serving table."""
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        super().__init__(spark, root, schemas.SERVING, base)

@@ -187,10 +187,7 @@ def daily_candidates(spark: SparkSession, orders: DataFrame, lines: DataFrame, p
         batch.unpersist()
 
     run_to_end(released.writeStream.foreachBatch(write), checkpoint)
-    from basketflow.sources.fs import exists
-    if not exists(spark, history_path):
-        return spark.createDataFrame([], schemas.CANDIDATES)
-    return spark.read.parquet(history_path).select(*schemas.CANDIDATES.fieldNames())
+    return CandidateHistory(spark, history_path).read()
 
 
 def serving_upserts(spark: SparkSession, list_lines: DataFrame, snapshots: ServingSnapshots,

@@ -4,7 +4,6 @@ reruns and backfills."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from basketflow.plans import nightly, pipelines
 from basketflow.sources.history import CandidateHistory
@@ -26,7 +25,9 @@ def make(spark, tmp_path, rows=ROWS):
 
 
 def parts(h):
-    return sorted(n for n in os.listdir(h.path) if n.startswith("batch_date="))
+    """Day partitions that the newest version reads."""
+    files = h.read(with_partition=True).inputFiles()
+    return sorted({f.split("/")[-2] for f in files if f"/{h.path.strip('/')}/" in f})
 
 
 def test_append_keeps_repeats_and_partitions(spark, tmp_path):

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from basketflow.plans import jobs, sql_statements
+from basketflow.plans import jobs, sql_statements, upkeep
 from tests.helpers import assert_same_bag
 
 FOLDERS = ["sf0.001", "odd"]
@@ -34,7 +34,7 @@ def duck(data_dir):
 def test_job_matches_sql(spark, data_dir, duck, folder, name):
     if folder not in duck:
         pytest.skip(f"no {folder} tables")
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(upkeep, name)
     actual = job(spark, os.path.join(data_dir, folder)).collect()
     expected = duck[folder].execute(sql_statements.statement(name)).fetchall()
     assert_same_bag(actual, expected)

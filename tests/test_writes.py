@@ -11,6 +11,7 @@ from basketflow.plans import jobs, pipelines
 from basketflow.sources import fs, list_files
 from basketflow.sources.history import CandidateHistory
 from basketflow.sources.serving_store import ServingSnapshots
+from basketflow.sources.versions import ChangedMeanwhile, Versions, publish
 from tests.helpers import assert_same_bag, table
 from tests.test_golden import AS_OF, DAY, LINES, MODEL, NEXT, OLD, ORDERS, PRODUCTS
 from tests.test_history_store import ROWS, hist, parts
@@ -20,11 +21,28 @@ def lists(spark, *rows):
     return spark.createDataFrame(rows, "customer_id long, recommends string")
 
 
+def fail(*args, **kwargs):
+    raise OSError("made up for the test")
+
+
+def stop_writing_versions(patch, after):
+    """Let ``after`` version files be written and fail at the next."""
+    write, written = fs.write_new, []
+
+    def once_more(spark, path, text):
+        if len(written) == after:
+            fail()
+        written.append(path)
+        write(spark, path, text)
+
+    patch.setattr(fs, "write_new", once_more)
+
+
 def lines_of(spark, folder):
     return sorted(r.value for r in spark.read.text(folder).collect())
 
 
-@pytest.mark.parametrize("broken", ["publish", "export"])
+@pytest.mark.parametrize("broken", ["export", "first version file", "second version file"])
 def test_failed_night_changes_nothing_and_reruns_once(spark, tmp_path, monkeypatch, broken):
     inputs = pipelines.Inputs(table(spark, "shop_orders", ORDERS), table(spark, "order_lines", LINES),
                               table(spark, "products", PRODUCTS), table(spark, "item_model", MODEL))
@@ -36,14 +54,11 @@ def test_failed_night_changes_nothing_and_reruns_once(spark, tmp_path, monkeypat
     def run(work):
         return pipelines.daily_run(spark, inputs, history, store, root, AS_OF, str(tmp_path / work))
 
-    def fail(*args, **kwargs):
-        raise OSError("made up for the test")
-
     with monkeypatch.context() as patch:
-        if broken == "publish":
-            patch.setattr(store, "publish", fail)
-        else:
+        if broken == "export":
             patch.setattr(list_files, "list_lines_text", fail)
+        else:
+            stop_writing_versions(patch, after=["first version file", "second version file"].index(broken))
         with pytest.raises(OSError, match="made up"):
             run("first")
     assert history.read().count() == len(ROWS)
@@ -55,6 +70,43 @@ def test_failed_night_changes_nothing_and_reruns_once(spark, tmp_path, monkeypat
     assert store.versions() == [1]
 
 
+@pytest.mark.parametrize("job", ["append", "rewrite_days", "delete_time_range"])
+def test_stopped_history_job_changes_nothing(spark, tmp_path, monkeypatch, job):
+    """Stopped after its rows are written, a job leaves the old history; run again, it
+    takes effect once."""
+    new = table(spark, "candidate_history", [hist(5, 26, "2025-03-05 03:00:00")])
+    history = CandidateHistory.create(spark, str(tmp_path / "history"), table(spark, "candidate_history", ROWS))
+    before = history.read().collect()
+    run = {"append": lambda: history.append(new),
+           "rewrite_days": lambda: history.rewrite_days([dt.date(2025, 3, 4), dt.date(2025, 3, 5)], lambda old: new),
+           "delete_time_range": lambda: history.delete_time_range(dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 6))}[job]
+    with monkeypatch.context() as patch:
+        stop_writing_versions(patch, after=0)
+        with pytest.raises(OSError, match="made up"):
+            run()
+    assert_same_bag(history.read().collect(), before)
+    run()
+    assert history.read().count() == {"append": len(ROWS) + 1, "rewrite_days": 4, "delete_time_range": 3}[job]
+
+
+def test_tables_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    """Wherever a publish of three tables stops, readers find all old or all new."""
+    tables = [Versions(spark, str(tmp_path / name)) for name in "abc"]
+    publish(*[t.change("old", 0) for t in tables])
+    for written in range(3):
+        with monkeypatch.context() as patch:
+            stop_writing_versions(patch, after=written)
+            with pytest.raises(OSError, match="made up"):
+                publish(*[t.change("lost", 1) for t in tables])
+        assert [t.newest() for t in tables] == [(1, "old")] * 3
+    stale = tables[1].change("stale", 1)
+    publish(*[t.change("new", 1) for t in tables])
+    assert [t.newest() for t in tables] == [(2, "new")] * 3
+    with pytest.raises(ChangedMeanwhile):
+        publish(tables[0].change("x", 2), stale)
+    assert [t.newest() for t in tables] == [(2, "new")] * 3
+
+
 def test_failed_replacement_keeps_earlier_lists(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "lists")
     folder = list_files.export_lists(spark, lists(spark, (1, "5")), root, DAY, NEXT)
