@@ -9,12 +9,17 @@ from array import array
 from collections.abc import Sequence
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 250_000
+_SPACE = r"[\pZ\s\v\x1C-\x1F\x85]"
 # white space or marks in a row may form one piece; without them, a comma or full stop
-# after a word and a line break are pieces of their own
-_RUNS = re.compile(r"\s\s|[\W_][,.]\s|\0")
+# after a word and a line break are pieces of their own (İ has a mark in lower case)
+_RUNS = rf"{_SPACE}{_SPACE}|([^\pL\pN]|İ)[,.]{_SPACE}|\x00"
+_MARKS = "!#$%&*+,-./:;=?"  # no letters follow these in a piece that ends with them
 _BESIDE_SPACE = re.compile(r" \s|\s ")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -58,6 +63,7 @@ class Encoder:
         self.drops_space = ids("a b") == ids("a") + ids("b") and not ids(" ")
         self.leads_space = ids("a b") == ids("a") + ids(" b")
         self.cache: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         named = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = None
         if self.tokenizer.pre_tokenizer and not any(name.strip().isalpha() for name in named):
@@ -65,41 +71,79 @@ class Encoder:
             self.letters[ord(" ")] = self.letters.after("", " a")[:-1] if self.leads_space else "\n"
 
     def word_ids(self, piece: str) -> bytes | None:
-        """Ids of a word of letters, after a space or not; null if it needs the full way."""
+        """Ids of a word of letters, after a space or not, and marks after it; null if it
+        needs the full way."""
+        if (word := piece.rstrip(_MARKS)) != piece:
+            ids, marks = self.word_ids(word), piece[len(word):]
+            if ids is not None and marks not in self.marks:
+                self.marks[marks] = array("I", self.tokenizer.encode(marks, add_special_tokens=False).ids).tobytes()
+            return None if ids is None else ids + self.marks[marks]
         if self.letters is None or not piece.removeprefix(" ").isalpha() or not unicodedata.is_normalized("NFC", piece):
             return None
         word = piece.translate(self.letters)
         return None if "\n" in word else array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def pieces(self, text: str) -> list[str]:
-        plain = not _RUNS.search(text)
+        """Pieces of a text that may have white space or marks in a row."""
         if self.drops_space:
-            text = text.replace("\n", " ")
-            return (text.replace(", ", " , ").replace(". ", " . ") if plain else text).split(" ")
+            return text.replace("\n", " ").split(" ")
         if not self.leads_space:
             return [text]
-        if plain:
-            cut = text.replace("\n", "\0\n\0").replace(" ", "\0 ")
-            return cut.replace(",\0", "\0,\0").replace(".\0", "\0.\0").split("\0")
         if _BESIDE_SPACE.search(text):
             return _BEFORE_WORD.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text; null is an empty text."""
-        cut = [self.pieces(text or "") for text in texts]
-        found = {piece: self.word_ids(piece) for piece in {piece for pieces in cut for piece in pieces} - self.cache.keys()}
-        other = [piece for piece, encoded in found.items() if encoded is None]
+    def plain_pieces(self, texts: pa.Array) -> pa.ListArray:
+        """Pieces of texts without such runs."""
+        if self.drops_space:
+            marks, steps = " ", [("\n", " "), (", ", " , "), (". ", " . ")]
+        else:
+            marks, steps = "\0", [("\n", "\0\n\0"), (" ", "\0 "), (",\0", "\0,\0"), (".\0", "\0.\0")]
+        for old, new in steps:
+            texts = pc.replace_substring(texts, old, new)
+        return pc.split_pattern(texts, marks)
+
+    def new_ids(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of pieces that aren't in memory."""
+        found = {word: self.word_ids(word) for word in words}
+        other = [word for word, encoded in found.items() if encoded is None]
         for at in range(0, len(other), 10_000):
             part = other[at:at + 10_000]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                found[piece] = array("I", encoded.ids).tobytes()
-        known = self.cache
+            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                found[word] = array("I", encoded.ids).tobytes()
+        return found
+
+    def joined_ids(self, cut: pa.ListArray) -> list[bytes]:
+        """Ids of each list of pieces. Each different piece is looked up once."""
+        numbered = cut.flatten().dictionary_encode()
+        words, known = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), self.cache
+        ids = np.empty(len(words), object)
+        ids[:] = [known.get(word) for word in words]
+        missing = np.flatnonzero(ids == None).tolist()
+        found = self.new_ids([words[i] for i in missing])
+        ids[missing] = [found[words[i]] for i in missing]
         if len(known) + len(found) <= CACHED_WORDS:
             known.update(found)
-            found = {}
-        return [b"".join([known[piece] if piece in known else found[piece] for piece in pieces]) for pieces in cut]
+        # every piece's ids are copied from the ids of all words, end to end
+        sizes, at = np.array([len(x) for x in ids], np.int64) // 4, numbered.indices.to_numpy()
+        lengths, starts = sizes[at], (np.cumsum(sizes) - sizes)[at]
+        ends = np.cumsum(lengths)
+        places = np.repeat(starts - ends + lengths, lengths)
+        places += np.arange(len(places))
+        found = np.frombuffer(b"".join(ids), np.uint32)[places]
+        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])].tolist()
+        return [found[start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Ids of each text; null is an empty text."""
+        whole = pc.fill_null(pa.array(texts, pa.string()), "")
+        plain = pc.invert(pc.match_substring_regex(whole, _RUNS)).to_numpy(zero_copy_only=False) & (self.drops_space or self.leads_space)
+        found = np.empty(len(whole), object)
+        found[plain] = self.joined_ids(self.plain_pieces(whole.filter(plain)))
+        others = [self.pieces(text) for text in whole.filter(~plain).to_pylist()]
+        found[~plain] = self.joined_ids(pa.array(others, pa.list_(pa.string())))
+        return found.tolist()
 
 
 @cache
