@@ -9,7 +9,7 @@ are looked up in a copy of bounded size first, which saves their share of the jo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +25,14 @@ from basketflow.llm.storage import stored
 ORDER = 6
 EDGE = "\n" * (ORDER - 1)
 PRIOR_CHARS = 100
-QUANTILE = 0.998
+#: Shares of trusted texts to stay within the limit; the highest that the number of texts bears.
+QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.998)
+#: A language's own limit counts as much as the overall one at so many texts.
+EVEN_TEXTS = 100
 LEAST_DISCOUNT = 0.1
-SLOT_BITS, FILTER_BITS = 20, 26
-_FACTORS = np.random.default_rng(6).integers(1, 1 << 63, ORDER + 2, np.uint64) * np.uint64(2) + np.uint64(1)
+SLOT_BITS, FILTER_BITS = 22, 26
+CHOICES, MANY = 4, 1 << 20
+_FACTORS = np.random.default_rng(6).integers(1, 1 << 63, ORDER + 2 + CHOICES, np.uint64) * np.uint64(2) + np.uint64(1)
 _LENGTHS = np.arange(1, ORDER + 1, dtype=np.uint64) * _FACTORS[ORDER]
 
 
@@ -43,7 +47,7 @@ class Model:
 
 @dataclass
 class Shared:
-    """The n-gram kept in each slot, and a bit filter of the keys of all others."""
+    """Frequent n-grams, each in one of a few slots, and a bit filter of the keys of all others."""
 
     keys: np.ndarray
     values: np.ndarray
@@ -147,15 +151,27 @@ def train_model(trusted: DataFrame) -> Model:
     return Model(stored(table.select(gram_key("gram").alias("key"), "value", F.length("gram").alias("length"), "n"), "model"), base)
 
 
+def slot_of(keys: np.ndarray, choice: int, slot_bits: int) -> np.ndarray:
+    """Where each key may be; it has ``CHOICES`` such slots."""
+    return (keys * _FACTORS[ORDER + 2 + choice] >> np.uint64(64 - slot_bits)).astype(np.int64)
+
+
 def share_frequent(model: Model, slot_bits: int) -> Shared:
-    """The shortest and most frequent n-gram of each slot; the filter tells which other
-    keys can be in the table, so that only those are joined."""
-    slot = F.shiftrightunsigned("key", 64 - slot_bits).alias("slot")
-    best = model.table.groupBy(slot).agg(F.max_by(F.struct("key", "value"), F.struct(-F.col("length"), "n", "key")).alias("best"))
-    best = best.select("slot", "best.key", "best.value").toArrow()
-    keys, values = np.zeros(1 << slot_bits, np.uint64), np.zeros(1 << slot_bits, np.float64)
-    keys[best["slot"].to_numpy()] = best["key"].to_numpy().view(np.uint64)
-    values[best["slot"].to_numpy()] = best["value"].to_numpy()
+    """The shortest and most frequent n-grams, half as many as there are slots at most. An
+    n-gram whose slots are taken by others is left to the join; the filter tells which keys
+    can be in the table, so that only those are joined."""
+    rank = F.col("length") * MANY - F.least("n", F.lit(MANY - 1))
+    sizes = np.array(sorted(map(tuple, model.table.groupBy(rank.alias("rank")).count().collect())), np.int64).reshape(-1, 2)
+    chosen = sizes[np.cumsum(sizes[:, 1]) <= 1 << slot_bits - 1, 0].max(initial=0)
+    best = model.table.filter(rank <= int(chosen)).select("key", F.col("value").cast("float"), rank.alias("rank")).toArrow().sort_by("rank")
+    left, weights = best["key"].to_numpy().view(np.uint64), best["value"].to_numpy()
+    keys, values = np.zeros(1 << slot_bits, np.uint64), np.zeros(1 << slot_bits, np.float32)
+    for choice in range(CHOICES):
+        slot = slot_of(left, choice, slot_bits)
+        _, first = np.unique(slot, return_index=True)
+        first = first[keys[slot[first]] == 0]
+        keys[slot[first]], values[slot[first]] = left[first], weights[first]
+        left, weights = np.delete(left, first), np.delete(weights, first)
 
     @F.arrow_udf("long")
     def place(found: pa.Array) -> pa.Array:
@@ -191,10 +207,12 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
                 starts = np.cumsum(sizes) - sizes
                 bits, places, rest = np.full(sizes.sum(), base), [], []
                 for keys in window_keys(text_points(part)):
-                    slot = (keys >> np.uint64(64 - slot_bits)).astype(np.int64)
-                    hit = shared.keys[slot] == keys
-                    bits += shared.values[slot] * hit
-                    missed = np.flatnonzero(~hit)
+                    missed = np.arange(len(keys))
+                    for choice in range(CHOICES):
+                        slot = slot_of(keys[missed], choice, slot_bits)
+                        hit = shared.keys[slot] == keys[missed]
+                        bits[missed[hit]] += shared.values[slot[hit]]
+                        missed = missed[~hit]
                     at = filter_place(keys[missed])
                     missed = missed[(shared.others[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)]
                     places.append(missed)
@@ -218,42 +236,50 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
         *ids, (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "chars"), "surprise")
 
 
-def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
+def perplexity_limit(quantiles: Sequence[float]) -> tuple[Column, Column]:
+    """``texts, limit`` of a group: the highest quantile of ``perplexity`` that leaves a text above it."""
+    n = F.count(F.lit(1))
+    borne = sum(((n * (1 - q) >= 1).cast("int") for q in quantiles[1:]), F.lit(1))
+    return n.alias("texts"), F.element_at(F.percentile_approx("perplexity", list(quantiles), 10_000), borne).alias("limit")
+
+
+def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantiles: Sequence[float] = QUANTILES) -> DataFrame:
     """``docs`` with ``perplexity, limit, accepted``; other columns stay, all rows too.
 
     ``docs`` has ``doc_id, text, lang``. The trusted documents are those whose doc_id is
     in the one column of ``trusted_ids``: three quarters of them train the model, and the
-    others, new to it as the rest of the corpus is, set the limits: the perplexity that a
-    share ``quantile`` of a language's texts stays within. A language with too few texts
-    to tell has the limit over all languages. Without any trusted text, nothing can be
+    others, new to it as the rest of the corpus is, set the limits: the perplexity that
+    nearly all of a language's texts stay within. The fewer texts a language has, the more
+    its limit is drawn to that over all languages. Without any trusted text, nothing can be
     judged and every document is accepted.
 
     Perplexity is two to the power of the mean bits per character, where ``PRIOR_CHARS``
     characters of the trusted texts' mean keep short texts from scattering. A null or
     empty text has that mean.
     """
+    kept = [c for c in docs.columns if c.lower() not in ("perplexity", "limit", "accepted")]
+    docs = docs.select(F.struct(*kept).alias("doc"), "doc_id", "text", "lang")
     trusted_ids = broadcast_if_bounded(trusted_ids.toDF("trusted_id").distinct())
     new_to_model = F.pmod(F.xxhash64("doc_id", F.lit("limits")), F.lit(4)) == 0
     trusted = lambda rows: rows.join(trusted_ids, F.col("doc_id") == F.col("trusted_id"), "left_semi")
     model = train_model(trusted(docs.filter(~new_to_model)))
-    kept = [c for c in docs.columns if c.lower() not in ("perplexity", "limit", "accepted")]
     found = broadcast_if_bounded(surprise(docs, model))
-    scored = docs.select(*kept, *text_id()).join(found, ["text_id", "text_check"], "left")
+    scored = docs.withColumns(dict(zip(("text_id", "text_check"), text_id()))).join(found, ["text_id", "text_check"], "left")
     new = stored(trusted(scored.filter(new_to_model)).select("lang", "bits", "chars"), "trusted")
     mean = new.agg(F.sum("bits") / F.sum("chars")).first()[0] or 0.0
     bits, chars = F.coalesce("bits", F.lit(0.0)), F.coalesce("chars", F.lit(0))
     perplexity = F.pow(F.lit(2.0), (bits + PRIOR_CHARS * mean) / (chars + PRIOR_CHARS)).alias("perplexity")
-    limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     new = new.select("lang", perplexity)
-    overall = new.agg(limit).first()["limit"]
-    limits = stored(new.filter("lang is not null").groupBy(F.col("lang").alias("known")).agg(limit, F.count("*").alias("texts"))
-                    .filter(F.col("texts") * (1 - quantile) >= 1).drop("texts"), "limits")
-    return (scored.select(*kept, perplexity).join(broadcast_if_bounded(limits), F.col("lang") == F.col("known"), "left").drop("known")
-            .withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double")))
-            .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))
+    overall = F.lit(new.agg(*perplexity_limit(quantiles)).first()["limit"]).cast("double")
+    own = F.col("texts") / (F.col("texts") + EVEN_TEXTS)
+    limits = stored(new.filter("lang is not null").groupBy(F.col("lang").alias("known")).agg(*perplexity_limit(quantiles))
+                    .select("known", (overall + (F.col("limit") - overall) * own).alias("limit")), "limits")
+    return (scored.select("doc", "lang", perplexity).join(broadcast_if_bounded(limits), F.col("lang") == F.col("known"), "left")
+            .select("doc", "perplexity", F.coalesce("limit", overall).alias("limit"))
+            .select("doc.*", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("accepted")))
 
 
 def keep_fluent(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The accepted documents, with the columns of ``docs``."""
-    judged = classify_quality(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", "lang"), trusted_ids)
-    return judged.filter("accepted").select("doc.*")
+    judged = classify_quality(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "lang"), trusted_ids)
+    return judged.filter("accepted").select("row.*")
