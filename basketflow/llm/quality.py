@@ -158,8 +158,8 @@ def slot_of(keys: np.ndarray, choice: int, slot_bits: int) -> np.ndarray:
 
 def share_frequent(model: Model, slot_bits: int) -> Shared:
     """The shortest and most frequent n-grams, half as many as there are slots at most. An
-    n-gram whose slots are taken by others is left to the join; the filter tells which keys
-    can be in the table, so that only those are joined."""
+    n-gram whose slots are taken by others is left to the join, as are all rarer ones. The
+    filter has two bits for each of these, so that few other keys are joined."""
     rank = F.col("length") * MANY - F.least("n", F.lit(MANY - 1))
     sizes = np.array(sorted(map(tuple, model.table.groupBy(rank.alias("rank")).count().collect())), np.int64).reshape(-1, 2)
     chosen = sizes[np.cumsum(sizes[:, 1]) <= 1 << slot_bits - 1, 0].max(initial=0)
@@ -173,20 +173,23 @@ def share_frequent(model: Model, slot_bits: int) -> Shared:
         keys[slot[first]], values[slot[first]] = left[first], weights[first]
         left, weights = np.delete(left, first), np.delete(weights, first)
 
-    @F.arrow_udf("long")
-    def place(found: pa.Array) -> pa.Array:
-        return pa.array(filter_place(found.to_numpy(zero_copy_only=False).view(np.uint64)))
+    @F.arrow_udf("array<long>")
+    def places(found: pa.Array) -> pa.Array:
+        return pa.array(np.stack(filter_places(found.to_numpy(zero_copy_only=False).view(np.uint64)), 1).tolist(), pa.list_(pa.int64()))
 
-    at = model.table.select(place("key").alias("at"))
+    at = model.table.filter(rank > int(chosen)).select(F.explode(places("key")).alias("at"))
     words = at.groupBy(F.shiftright("at", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(at & 31 as int))")).alias("bits")).toArrow()
     others = np.zeros(1 << FILTER_BITS - 5, np.uint32)
     others[words["word"].to_numpy()] = words["bits"].to_numpy()
+    for at in filter_places(left):
+        np.bitwise_or.at(others, at >> 5, np.uint32(1) << (at & 31).astype(np.uint32))
     return Shared(keys, values, others)
 
 
-def filter_place(keys: np.ndarray) -> np.ndarray:
-    return (keys * _FACTORS[ORDER + 1] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def filter_places(keys: np.ndarray) -> list[np.ndarray]:
+    """The two bits of each key."""
+    return [((keys ^ keys >> np.uint64(shift)) * _FACTORS[ORDER + 1] >> np.uint64(64 - FILTER_BITS)).astype(np.int64) for shift in (0, 29)]
 
 
 def text_id() -> list[Column]:
@@ -213,8 +216,9 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
                         hit = shared.keys[slot] == keys[missed]
                         bits[missed[hit]] += shared.values[slot[hit]]
                         missed = missed[~hit]
-                    at = filter_place(keys[missed])
-                    missed = missed[(shared.others[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)]
+                    for choice in range(2):
+                        at = filter_places(keys[missed])[choice]
+                        missed = missed[(shared.others[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)]
                     places.append(missed)
                     rest.append(keys[missed])
                 text = np.searchsorted(starts, np.concatenate(places), "right") - 1
@@ -230,8 +234,9 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
     ids = ["text_id", "text_check"]
     found = stored(texts.mapInArrow(scored, "text_id long, text_check int, bits double, chars long, rest array<long>")
                    .dropDuplicates(ids), "surprise")
-    grams = found.select(*ids, F.explode("rest").alias("key")).groupBy(*ids, "key").agg(F.count("*").alias("times"))
-    more = grams.join(model.table.select("key", "value"), "key").groupBy(*ids).agg(F.sum(F.col("times") * F.col("value")).alias("more"))
+    # rare n-grams only, as the frequent ones were looked up
+    more = (found.select(*ids, F.explode("rest").alias("key")).join(model.table.select("key", "value"), "key")
+            .groupBy(*ids).agg(F.sum("value").alias("more")))
     return stored(found.drop("rest").join(more, ids, "left").select(
         *ids, (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "chars"), "surprise")
 
