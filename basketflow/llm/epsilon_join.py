@@ -23,6 +23,7 @@ GRID_DIMENSIONS = 6
 DIRECTION_ROWS = 10_000
 INTERVAL_ROWS = 8_192
 STRETCH_ROWS = 1_024
+BOXES = 8
 SLACK = 1e-9
 
 
@@ -91,12 +92,26 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE
     # the interval number is written down, as a repeated range partitioning may cut elsewhere
     ordered = stored(classes.withColumn("cell", cell("vector")).repartitionByRange(intervals, "cell", "node")
                      .withColumn("interval", F.spark_partition_id()), "intervals")
+
+    def box(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(cell=rows["cell"].map(tuple)).sort_values(["cell", "node"])
+        parts = np.array_split(unit_rows(rows["vector"]) @ directions, min(BOXES, len(rows)))
+        return pd.DataFrame({"of": key[0], "least": [part.min(0) for part in parts], "most": [part.max(0) for part in parts]})
+
+    boxes = stored(ordered.groupBy("interval").applyInPandas(box, "of int, least array<double>, most array<double>"), "boxes")
     first = F.col("cell")[0]
     spans = ordered.groupBy("interval").agg(F.min(first).alias("low"), F.max(first).alias("high"))
     touched = spans.select("interval", F.explode(F.sequence("low", F.col("high") + 1)).alias("at"))
     # intervals are in order of their first cell: a later one is near if it begins at most one cell on
     pairs = (touched.select(F.col("interval").alias("i"), "at").join(touched.select(F.col("interval").alias("j"), "at"), "at")
              .filter("i <= j").select("i", "j").distinct())
+    # of these, only pairs with parts whose bounding boxes are near each other have their vectors sent
+    a, b = (boxes.select(*[F.col(c).alias(f"{c}_{side}") for c in boxes.columns]) for side in "ij")
+    gaps = F.zip_with(F.zip_with("least_i", "most_j", lambda x, y: x - y), F.zip_with("least_j", "most_i", lambda x, y: x - y),
+                      lambda x, y: F.greatest(x, y, F.lit(0.0)))
+    apart = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    pairs = stored(pairs.join(a, F.col("i") == F.col("of_i")).join(b, F.col("j") == F.col("of_j"))
+                   .filter(F.sqrt(apart) <= reach + SLACK).select("i", "j").distinct(), "near-intervals")
     sides = [ordered.join(pairs, F.col("interval") == F.col(side))
              .select(*[F.col(c).alias(c) for c in ("i", "j", "node", "vector", "copies", "cell")])
              for side in ("i", "j")]

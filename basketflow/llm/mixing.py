@@ -116,12 +116,11 @@ def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:
     All columns of ``docs`` are kept. The text of a pass that is cut short is its first
     words, joined by single spaces, and ``n_chars``, if there, follows.
     """
-    mixed = mix_sources(docs, **parameters)
+    mixed = mix_sources(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "source"), **parameters)
     words = F.col("taken") - F.col("pass") * F.col("size")
     short = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, words.cast("int")), " ")
-    own = [c for c in mixed.columns if c not in ("text", "size", "source_size", "target", "taken", "positions")]
-    rows = mixed.select(*own, "text", "size", "taken", F.posexplode("positions").alias("pass", "position"))
-    rows = rows.withColumn("text", F.when(words < F.col("size"), short).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(words < F.col("size"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.orderBy("position").select(*docs.columns)
+    rows = mixed.select("row", "text", "size", "taken", F.posexplode("positions").alias("pass", "position"))
+    rows = rows.withColumn("is_short", words < F.col("size")).withColumn("text", F.when(F.col("is_short"), short).otherwise(F.col("text")))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("is_short"), F.length("text").cast("long")).otherwise(F.col("row")["n_chars"])
+               if "n_chars" in docs.columns else None}
+    return rows.orderBy("position").select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

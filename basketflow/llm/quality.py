@@ -28,7 +28,7 @@ PRIOR_CHARS = 100
 #: Shares of trusted texts to stay within the limit; the highest that the number of texts bears.
 QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.998)
 #: A language's own limit counts as much as the overall one at so many texts.
-EVEN_TEXTS = 100
+EVEN_TEXTS = 30
 LEAST_DISCOUNT = 0.1
 SLOT_BITS, FILTER_BITS = 22, 26
 CHOICES, MANY = 4, 1 << 20
@@ -242,10 +242,12 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
 
 
 def perplexity_limit(quantiles: Sequence[float]) -> tuple[Column, Column]:
-    """``texts, limit`` of a group: the highest quantile of ``perplexity`` that leaves a text above it."""
+    """``texts, limit`` of a group: the highest quantile of ``perplexity`` that leaves a text
+    above it. Few texts show less of the tail, so it is raised by one part in the root of
+    their number."""
     n = F.count(F.lit(1))
     borne = sum(((n * (1 - q) >= 1).cast("int") for q in quantiles[1:]), F.lit(1))
-    return n.alias("texts"), F.element_at(F.percentile_approx("perplexity", list(quantiles), 10_000), borne).alias("limit")
+    return n.alias("texts"), (F.element_at(F.percentile_approx("perplexity", list(quantiles), 10_000), borne) * (1 + 1 / F.sqrt(n))).alias("limit")
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, quantiles: Sequence[float] = QUANTILES) -> DataFrame:

@@ -62,7 +62,7 @@ def top_k_by_product(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
     """The ``k`` vectors with the highest inner product for every query, itself left out.
 
     ``queries`` and ``vectors`` hold ``vec_id`` and ``vector``, an array of longs of one
-    length; rows with a null in either take no part. Returns ``query_id, rank`` (from 1),
+    length; rows with a null in either take no part, and rows that repeat count once. Returns ``query_id, rank`` (from 1),
     ``vec_id, score``, ties to the smaller vec_id, and fewer rows where there are fewer
     vectors. Blocks of candidates meet blocks of queries in tasks of bounded size; each
     returns its own best ``k``, of which the best overall are kept.
@@ -81,10 +81,12 @@ def top_k_by_product(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
+        asked, held = (rows[~rows.assign(vector=rows["vector"].map(bytes)).duplicated(["vec_id", "vector"])] for rows in (asked, held))
         if len(asked) and len(held):
             lists = SortedLists(held["vec_id"].to_numpy(), np.stack(held["vector"]).astype(np.int64))
             for query_id, query in zip(asked["vec_id"], asked["vector"]):
-                ids, scores = lists.search(query.astype(np.int64), k + 1)
+                own = np.count_nonzero(lists.ids == query_id)
+                ids, scores = lists.search(query.astype(np.int64), k + own)
                 found += [(query_id, i, s) for i, s in zip(ids, scores) if i != query_id]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 

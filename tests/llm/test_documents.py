@@ -367,3 +367,15 @@ def test_quality_of_odd_tables(docs, rows, empty):
     assert quality.classify_quality(docs, some).count() == len(rows)
     assert quality.classify_quality(empty, some).collect() == []
     assert all(r.accepted for r in quality.classify_quality(docs, some.limit(0)).collect())
+
+
+def test_columns_with_names_used_inside_are_kept(spark):
+    """Documents may have columns named like those that the operators work with."""
+    names = ["target", "position", "pass", "size", "row", "bits", "text_id", "known", "doc"]
+    docs = spark.createDataFrame([(i, f"Some words {i}.", "en", "web") for i in range(8)], "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    own = lambda rows: {tuple(r[n] for n in names) for r in rows}
+    mixed = mixing.mixed_documents(docs)
+    judged = quality.classify_quality(docs, spark.range(8))
+    assert mixed.columns == docs.columns and judged.columns[:-3] == docs.columns
+    assert own(mixed.collect()) == own(judged.collect()) == own(docs.collect())

@@ -63,3 +63,27 @@ def test_empty_and_tiny_tables(spark):
     assert epsilon_join.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     one = spark.createDataFrame([(4, [1.0, 2.0], 1)], SCHEMA)
     assert [tuple(r) for r in epsilon_join.near_duplicate_vectors(one).collect()] == [(4, 0, 4, True)]
+
+
+def test_repeated_rows_take_one_place(spark):
+    """A query row that comes three times finds five different vectors, none its own."""
+    rows = [(1, [9, 9])] * 3 + [(i, [i, 1]) for i in range(2, 9)] + [(8, [8, 1])] * 4
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = sorted(map(tuple, top_k.top_k_by_product(vectors.filter("vec_id = 1"), vectors).collect()))
+    assert got == [(1, rank, i, 9 * i + 9) for rank, i in enumerate([8, 7, 6, 5, 4], 1)]
+
+
+def test_distant_blocks_are_not_sent(spark, monkeypatch):
+    """Of all pairs of blocks, only those with near parts have their vectors sent."""
+    monkeypatch.setattr(epsilon_join, "INTERVAL_ROWS", 50)
+    sent = []
+    keep = epsilon_join.stored
+    monkeypatch.setattr(epsilon_join, "stored", lambda df, name: sent.append((name, found := keep(df, name))) or found)
+    rng = np.random.default_rng(4)
+    for clusters in (8, 16):
+        middles = np.linalg.qr(rng.normal(size=(16, 16)))[0][:clusters]
+        rows = [(i, (middles[i % clusters] + 0.02 * rng.normal(size=16)).tolist()) for i in range(50 * clusters)]
+        found = epsilon_join.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+        assert found.filter(F.col("component_id") != F.col("vec_id") % clusters).count() == 0
+        met = [df for name, df in sent if name == "near-intervals"][-1].count()
+        assert clusters <= met < 0.6 * clusters * (clusters + 1) / 2
