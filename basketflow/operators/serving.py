@@ -84,7 +84,8 @@ def publish_change_set(lists: DataFrame, serving: DataFrame) -> DataFrame:
 
 
 def upsert_serving(serving: DataFrame, lists: DataFrame, as_of,
-                   cfg: config.RecommendConfig = config.DEFAULTS) -> DataFrame:
+                   cfg: config.RecommendConfig = config.DEFAULTS,
+                   new_user: tuple[int, int] | None = None) -> DataFrame:
     """The serving table after publishing ``lists`` (``user_id, recommends``, one row per user).
 
     Every row of a listed user, on any site and with any status, gets the new list and
@@ -92,21 +93,23 @@ def upsert_serving(serving: DataFrame, lists: DataFrame, as_of,
     site with the active status; every other row stays as it was, repeats included.
     A night's lists are usually far smaller than serving: adaptive execution then
     broadcasts them into both joins, so the serving table is read once and never
-    shuffled; only the listed users' ids are de-duplicated.
+    shuffled; only the listed users' ids are de-duplicated. ``as_of`` may be a column of
+    ``lists``; ``new_user`` gives another site and status for inserted rows.
     """
     stamp = as_timestamp(as_of)
-    incoming = lists.select("user_id", F.col("recommends").alias("new_list"),
+    site, status = new_user or (cfg.new_user_site_id, cfg.new_user_status)
+    incoming = lists.select("user_id", F.col("recommends").alias("new_list"), stamp.alias("new_date"),
                             F.lit(True).alias("hit"))
     kept = serving.select(*SERVING_COLUMNS).join(incoming, "user_id", "left").select(
         "site_id", "user_id",
         F.when(F.col("hit"), F.col("new_list")).otherwise(F.col("recommends")).alias("recommends"),
         "status",
-        F.when(F.col("hit"), stamp).otherwise(F.col("update_date")).alias("update_date"))
+        F.when(F.col("hit"), F.col("new_date")).otherwise(F.col("update_date")).alias("update_date"))
     known = (serving.select("user_id").join(lists.select("user_id"), "user_id", "left_semi")
              .distinct())
     new_users = lists.join(known, "user_id", "left_anti").select(
-        F.lit(cfg.new_user_site_id).cast("int").alias("site_id"), "user_id", "recommends",
-        F.lit(cfg.new_user_status).cast("int").alias("status"), stamp.alias("update_date"))
+        F.lit(site).cast("int").alias("site_id"), "user_id", "recommends",
+        F.lit(status).cast("int").alias("status"), stamp.alias("update_date"))
     return kept.unionByName(new_users)
 
 

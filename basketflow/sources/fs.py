@@ -31,6 +31,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that the calling job created itself in the same run."""
     fs, p = _fs_path(spark, path)
