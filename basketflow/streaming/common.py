@@ -1,10 +1,8 @@
-"""Shared pieces of the streaming jobs: zone-free event time and idempotent sinks."""
+"""Shared pieces of the streaming jobs: idempotent sinks."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.sources import fs
@@ -12,21 +10,6 @@ from basketflow.sources import fs
 EPOCH = "epoch"
 
 
-def event_time(ntz: Column) -> Column:
-    """A ``timestamp`` instant for watermarks, reading the wall-clock value as UTC.
-
-    Watermarks need an instant type; reading the wall clock as UTC maps it one-to-one
-    and in order, whatever the session time zone.
-    """
-    return F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz),
-                            F.minute(ntz), F.date_part(F.lit("SECOND"), ntz), F.lit("UTC"))
-
-
-def utc_millis(value: dt.datetime) -> int:
-    """Milliseconds since the epoch of a wall-clock value read as UTC."""
-    return int(value.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-
-
 def first_epoch(spark: SparkSession, path: str, checkpoint: str) -> int:
     """Number of a stream's first micro-batch in the output at ``path``.
 
