@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.sources import fs
 
 EPOCH = "epoch"
+STREAM = "stream"  # number of the first micro-batch of the stream that wrote a row
 
 
 def first_epoch(spark: SparkSession, path: str, checkpoint: str) -> int:
@@ -19,7 +20,8 @@ def first_epoch(spark: SparkSession, path: str, checkpoint: str) -> int:
     kept = f"{checkpoint.rstrip('/')}/first_epoch"
     if not fs.exists(spark, kept):
         left = [int(d.split("=")[1]) for d in fs.list_dirs(spark, path) if d.startswith(f"{EPOCH}=")]
-        spark.createDataFrame([(max(left, default=-1) + 1,)], "epoch long").write.mode("overwrite").parquet(kept)
+        first = max(left, default=-1) + 1
+        spark.range(first, first + 1, 1, 1).toDF("epoch").write.mode("overwrite").parquet(kept)
     return spark.read.parquet(kept).first()[0]
 
 
@@ -39,11 +41,12 @@ def epoch_writer(spark: SparkSession, path: str, checkpoint: str, partition_by:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The rows of each key's newest micro-batch in an epoch-partitioned output."""
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], by: tuple[str, ...] = (EPOCH,)) -> DataFrame:
+    """The rows of each key's newest micro-batch in an epoch-partitioned output, or those
+    with the key's greatest values of the columns ``by``."""
     out = spark.read.parquet(path)
-    newest = out.groupBy(*keys).agg(F.max(EPOCH).alias(EPOCH))
-    return out.join(newest, [*keys, EPOCH], "left_semi").drop(EPOCH)
+    newest = out.groupBy(*keys).agg(F.max(F.struct(*by)).alias("newest")).select(*keys, "newest.*")
+    return out.join(newest, [*keys, *by], "left_semi").drop(EPOCH)
 
 
 def run_to_end(writer, checkpoint: str):
