@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from basketflow.operators import learn, ranking
+from basketflow.operators.successor_search import best_reachable
 from basketflow.plans import jobs
 from tests.helpers import table
 
@@ -53,6 +55,21 @@ def test_all_pairs_two_steps_apart_are_reached(spark):
     assert len(got) == len(steps | two) and {tuple(r) for r in got} == steps | two
 
 
+def test_search_finds_the_best_of_all_reachable_pairs(spark):
+    # made-up steps and vectors: SKU 0 lies in most baskets, some vectors are equal or zero
+    rng = np.random.default_rng(3)
+    steps = {(int(a), int(b)) for a, b in rng.integers(0, 300, (500, 2))} | {(s, 0) for s in range(0, 300, 2)} | {(0, s) for s in range(0, 300, 3)}
+    vectors = rng.integers(0, 4, (2, 300, 3)).astype(float) * rng.integers(0, 3, (2, 300, 1))
+    pairs = spark.createDataFrame([(a * 10, a, b * 10, b) for a, b in sorted(steps)], "sku long, sku_number int, next_sku long, next_number int")
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(side)], "id int, features array<float>") for side in vectors]
+    got = best_reachable(pairs, *tables, k=5, sku_parts=3, items_per_part=120).collect()
+    reached = {}
+    for r in learn.reachable_pairs(pairs, portion_rows=50).collect():
+        reached.setdefault(r.sku, []).append((-float(vectors[0][r.sku // 10] @ vectors[1][r.next_sku // 10]), r.next_sku))
+    expected = {(sku, rank, item, -score) for sku, found in reached.items() for rank, (score, item) in enumerate(sorted(found)[:5], 1)}
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_item_numbers_are_unique_and_small(spark):
     rows = learn.item_numbers(spark.range(0, 50_000, 10).select(F.col("id") * (1 << 30)), 16).collect()
     numbers = {r.number for r in rows}
