@@ -116,22 +116,25 @@ def ranked_items(history: DataFrame, begin=None, end=None,
     """Top ``k`` ranked items per customer of the newest batch in the range, in one pass.
 
     Same result as ``top_per_customer(best_per_item(latest_batch(...)))`` with fewer
-    shuffles: the heaviest row per (customer, item) is chosen with the stamp as the
-    leading key, so a grouped maximum yields, per item, its best row of the newest
-    batch that holds it. A window on the customer then keeps the items of the
-    customer's newest stamp and ranks them. No join, and each task reduces a hot
-    customer's rows before they are shuffled.
+    shuffles. Rows are dealt by customer and item before the heaviest is chosen: few repeat,
+    and a task that expands baskets would otherwise hold all the candidates it makes. The
+    number of parts is given, as Spark would merge them by their much smaller compressed size. Ranked
+    by stamp first, a customer's ``k`` first items hold the best of the newest batch, and
+    those of older ones are then left out.
     """
     rows = usable(filter_batch_range(history, begin, end))
-    scored = rows.withColumn("weight", damped_weight(F.col("score"), F.col("support"), threshold))
-    best = (scored.groupBy(*by, "customer_id", "next_sku")
-            .agg(F.max(_best_row_key(F.col("updated_at").alias("t"))).alias("k"))
-            .select(*by, "customer_id", "next_sku", F.col("k.t").alias("updated_at"),
-                    F.col("k.w").alias("weight")))
-    cust = Window.partitionBy(*by, "customer_id")
-    newest = (best.withColumn("newest", F.max("updated_at").over(cust))
-              .filter(F.col("updated_at") == F.col("newest")))
-    return top_per_customer(newest.select(*by, "customer_id", "next_sku", "weight"), k, by)
+    weight = damped_weight(F.col("score"), F.col("support"), threshold)
+    parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = (rows.select(*by, "customer_id", "next_sku", "updated_at", weight.alias("weight"))
+            .repartition(parts, "customer_id", "next_sku")
+            .groupBy(*by, "customer_id", "next_sku", "updated_at")
+            .agg(F.max("weight").alias("heaviest"), F.max(F.col("weight").isNull()).alias("missing"))
+            .select(*by, "customer_id", "next_sku", "updated_at", F.when(~F.col("missing"), F.col("heaviest")).alias("weight")))
+    order = Window.partitionBy(*by, "customer_id").orderBy(F.desc("updated_at"), *_item_order())
+    return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .withColumn("newest", F.first("updated_at").over(order))
+            .filter(F.col("updated_at") == F.col("newest"))
+            .select(*by, "customer_id", "rank", "next_sku", "weight"))
 
 
 def rank_recommendations(history: DataFrame, begin=None, end=None,

@@ -141,3 +141,14 @@ def test_serving_staleness_boundaries(spark):
     got = serving.serving_staleness(table(spark, "serving", rows), "2025-03-04 02:00:00").collect()
     assert_same_bag(got, [(1, 6, 2, 2, 1, 1, dt.datetime(2025, 2, 25, 2, 0)),
                           (2, 0, 0, 0, 0, 0, None)])
+
+
+def test_ranking_in_one_pass_equals_its_steps_without_sorting_candidates(spark):
+    # made-up candidates: several batches, missing weights, ties and a row without a stamp
+    rows = [(c, o, 10 + o % 3, "a", [None, 100, 400][o % 3], 10, 1, s, "b", 1, [None, 0.5, 0.25, 0.5][(o + s) % 4],
+             [f"2025-03-0{1 + (o + c) % 3} 02:00:00", None][o == 7]) for c in range(6) for o in range(9) for s in range(o % 4, 12, 3)]
+    history = table(spark, "candidate_history", rows)
+    got = ranking.ranked_items(history, k=3)
+    steps = ranking.top_per_customer(ranking.best_per_item(ranking.latest_batch(history)), 3)
+    assert_same_bag(got.collect(), steps.collect())
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
