@@ -40,6 +40,24 @@ def expand_candidates(baskets: DataFrame, top_model: DataFrame, model: DataFrame
     return baskets.join(pruned, "sku")
 
 
+def fold_candidates(baskets: DataFrame, top_model: DataFrame, as_of: Column, model: DataFrame | None = None,
+                    portions: int = 4) -> DataFrame:
+    """The stamped candidates of ``expand_candidates`` for rows that are moved before they are
+    written: a SKU's basket lines of one stamp share a row, and so one list of successors.
+    Its lines are dealt over ``portions`` rows. ``model`` is as there."""
+    per_sku = top_model.groupBy("sku", "support", "not_last_count").agg(
+        F.collect_list(F.struct("next_sku", "next_name", "frequency", "score")).alias("successors"))
+    lines = (baskets.groupBy("sku", "name", as_of.alias("updated_at"), F.pmod(F.xxhash64("customer_id"), F.lit(portions)).alias("portion"))
+             .agg(F.collect_list(F.struct("customer_id", "order_id")).alias("lines")))
+    return lines.join(broadcast_if_bounded(per_sku, bound=model), "sku").drop("portion")
+
+
+def unfold_candidates(folded: DataFrame) -> DataFrame:
+    """The history rows of ``fold_candidates``."""
+    lines = folded.select("*", F.inline("lines")).drop("lines")
+    return stamp_candidates(lines.select("*", F.inline("successors")), F.col("updated_at"))
+
+
 def stamp_candidates(joined: DataFrame, as_of: Column | object) -> DataFrame:
     """The twelve history columns, with one ``updated_at`` stamp for the whole batch."""
     stamp = as_of if isinstance(as_of, Column) else as_timestamp(as_of)

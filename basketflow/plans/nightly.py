@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketflow import config
 from basketflow.functions import as_date, in_range, run_stamp
-from basketflow.operators.candidates import expand_candidates, stamp_candidates, top_next_items
+from basketflow.operators.candidates import expand_candidates, fold_candidates, stamp_candidates, top_next_items
 from basketflow.operators.purchases import latest_basket, previous_days_window, purchase_lines
 
 
@@ -32,7 +32,7 @@ def generate_for_run_days(orders: DataFrame, lines: DataFrame, products: DataFra
                           model: DataFrame, first_day: dt.date | None, last_day: dt.date | None,
                           run_time: dt.time = config.RUN_TIME, only_arrived: bool = False,
                           cfg: config.RecommendConfig = config.DEFAULTS,
-                          only_days: list[dt.date] | None = None) -> DataFrame:
+                          only_days: list[dt.date] | None = None, folded: bool = False) -> DataFrame:
     """The batches of every nightly run from ``first_day`` to ``last_day``, in one job.
 
     With a one-day lookback each order feeds exactly one run, the one of the day after
@@ -40,7 +40,7 @@ def generate_for_run_days(orders: DataFrame, lines: DataFrame, products: DataFra
     stamp instead of looping over days. ``only_arrived`` keeps an order row only when it
     reached the feed (``ingested_at``) before its run's stamp, which replays what each
     night actually saw. ``only_days`` restricts the runs to the listed run days. A missing
-    bound is open.
+    bound is open. ``folded`` gives the rows of ``fold_candidates`` instead.
     """
     if cfg.lookback_days != 1:
         raise ValueError("multi-day batches need a one-day lookback; run nights one by one")
@@ -55,5 +55,7 @@ def generate_for_run_days(orders: DataFrame, lines: DataFrame, products: DataFra
         o = o.filter(F.col("ingested_at") < F.col("run_at"))
     purchases = purchase_lines(o, lines, products, cfg=cfg, extra_order_columns=("run_at",))
     baskets = latest_basket(purchases, by=("run_at",))
+    if folded:
+        return fold_candidates(baskets, top_next_items(model, cfg.successors_per_sku), F.col("run_at"), model)
     joined = expand_candidates(baskets, top_next_items(model, cfg.successors_per_sku), model)
     return stamp_candidates(joined, F.col("run_at"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketflow import config, schemas
 from basketflow.functions import as_date
 from basketflow.operators import ranking, serving as serving_ops
+from basketflow.operators.candidates import unfold_candidates
 from basketflow.operators.ranking import filter_batch_range
 from basketflow.plans import nightly
 from basketflow.sources import list_files
@@ -75,7 +76,7 @@ def backfill(inputs: Inputs, history: CandidateHistory, first_day: dt.date, last
     """
     history.rewrite_days(_days(first_day, last_day), lambda _old: nightly.generate_for_run_days(
         inputs.orders, inputs.lines, inputs.products, inputs.model, first_day, last_day,
-        run_time, cfg=cfg))
+        run_time, cfg=cfg, folded=True), unfold_candidates)
 
 
 def missing_days(history: CandidateHistory, first_day: dt.date, last_day: dt.date) -> list[dt.date]:
@@ -98,8 +99,8 @@ def resume_missing(inputs: Inputs, history: CandidateHistory, first_day: dt.date
     todo_lits = [as_date(d) for d in todo]
     batches = nightly.generate_for_run_days(inputs.orders, inputs.lines, inputs.products,
                                             inputs.model, first_day, last_day, run_time, cfg=cfg,
-                                            only_days=todo)
-    history.append(batches)
+                                            only_days=todo, folded=True)
+    history.append(batches, unfold_candidates)
     return history.read(with_partition=True).filter(F.col(PARTITION).isin(todo_lits)).drop(PARTITION)
 
 

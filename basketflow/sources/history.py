@@ -28,6 +28,7 @@ from basketflow.sources.versions import Change, Versions, publish
 PARTITION = "batch_date"
 WRITE = "write"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's name for the partition of rows without a stamp
+Unfold = Callable[[DataFrame], DataFrame]
 HISTORY_SCHEMA = T.StructType(schemas.CANDIDATES.fields + [T.StructField(PARTITION, T.DateType(), True)])
 
 
@@ -36,6 +37,10 @@ def with_batch_date(rows: DataFrame) -> DataFrame:
     return rows.select(*CANDIDATE_COLUMNS, F.to_date("updated_at").alias(PARTITION))
 
 
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _by_day(rows: DataFrame) -> DataFrame:
     """Rows grouped for a partitioned write: adaptive execution sizes the write tasks and
     keeps each day's rows in few files, splitting a large day over several tasks."""
@@ -98,41 +103,46 @@ class CandidateHistory:
             df = kept.unionByName(df) if partitions else kept
         return df if with_partition else df.drop(PARTITION)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows into a fresh folder and return its day partitions."""
+    def _write(self, rows: DataFrame, unfold: Unfold) -> list[str]:
+        """Write rows into a fresh folder and return its day partitions.
+
+        ``unfold`` makes the history's rows of those given. It is applied after they are dealt
+        to the writing tasks, so that what it repeats isn't moved."""
         folder = f"{WRITE}={uuid.uuid4().hex}"
-        _by_day(with_batch_date(rows)).write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
+        with_batch_date(unfold(_by_day(rows.withColumn(PARTITION, F.to_date("updated_at"))))).write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
         return [f"{folder}/{day}" for day in fs.list_dirs(self.spark, f"{self.path}/{folder}") if day.startswith(PARTITION)]
 
     def _change(self, after: int, partitions: list[str], replaced: set[str]) -> Change:
         replaced = [] if self.base is None else sorted(replaced)
         return self.versions.change({"partitions": partitions, "replaced": replaced}, after)
 
-    def appended(self, batch: DataFrame) -> Change:
-        """Write a batch; it joins the history when the returned change is published."""
+    def appended(self, batch: DataFrame, unfold: Unfold = _as_they_are) -> Change:
+        """Write a batch, unfolded; it joins the history when the returned change is published."""
         number, partitions, replaced = self._newest()
-        return self._change(number, partitions + self._write(batch), replaced)
+        return self._change(number, partitions + self._write(batch, unfold), replaced)
 
-    def append(self, batch: DataFrame) -> None:
+    def append(self, batch: DataFrame, unfold: Unfold = _as_they_are) -> None:
         """Append a batch as it is: no duplicate check, so a rerun appends again."""
-        publish(self.appended(batch))
+        publish(self.appended(batch, unfold))
 
-    def rewritten(self, days: Iterable[dt.date | None], rewrite: Callable[[DataFrame], DataFrame]) -> Change:
-        """Write ``rewrite(current rows of days)``, the complete new content of those days
+    def rewritten(self, days: Iterable[dt.date | None], rewrite: Callable[[DataFrame], DataFrame],
+                  unfold: Unfold = _as_they_are) -> Change:
+        """Write ``rewrite(current rows of days)``, unfolded, the complete new content of those days
         (history columns; rows for other days are left out). It takes their place when the
         returned change is published; a day without rows then has no partition. None stands
         for the rows without a stamp."""
         named = {day.isoformat() if day else NO_DAY for day in days}
         number, partitions, replaced = self._newest()
         current = self.read(with_partition=True).filter(_in_days(named)).drop(PARTITION)
-        new = self._write(with_batch_date(rewrite(current)).filter(_in_days(named))) if named else []
+        new = self._write(rewrite(current).withColumn(PARTITION, F.to_date("updated_at")).filter(_in_days(named)), unfold) if named else []
         return self._change(number, [p for p in partitions if _day_of(p) not in named] + new, replaced | named)
 
-    def rewrite_days(self, days: Iterable[dt.date | None], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_days(self, days: Iterable[dt.date | None], rewrite: Callable[[DataFrame], DataFrame],
+                     unfold: Unfold = _as_they_are) -> None:
         """``rewritten``, published at once."""
         days = list(days)
         if days:
-            publish(self.rewritten(days, rewrite))
+            publish(self.rewritten(days, rewrite, unfold))
 
     def without(self, condition: Column) -> Change:
         """Write the days that hold rows for which ``condition`` is true anew, without those rows."""

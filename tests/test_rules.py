@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from basketflow.operators import candidates, ranking, serving
 from basketflow.operators.purchases import filter_previous_day
 from tests.helpers import assert_same_bag, table
@@ -152,3 +154,15 @@ def test_ranking_in_one_pass_equals_its_steps_without_sorting_candidates(spark):
     steps = ranking.top_per_customer(ranking.best_per_item(ranking.latest_batch(history)), 3)
     assert_same_bag(got.collect(), steps.collect())
     assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_folded_candidates_unfold_to_the_same_rows_and_share_their_successors(spark):
+    # made-up basket lines, some of them repeated, and a model with missing values
+    baskets = spark.createDataFrame([(c % 40, c, c % 3, None if c % 3 == 1 else "n") for c in range(90)] * 2,
+                                    "customer_id long, order_id long, sku long, name string")
+    model = table(spark, "item_model", [(s, None if s == 2 else 300, 9, n, None if n == 4 else "m", n % 3, 0.5) for s in range(3) for n in range(6)])
+    top, stamp = candidates.top_next_items(model, 5), F.lit(dt.datetime(2025, 3, 4, 2)).cast("timestamp_ntz")
+    folded = candidates.fold_candidates(baskets, top, stamp, portions=2)
+    assert folded.count() <= 3 * 2
+    assert_same_bag(candidates.unfold_candidates(folded).collect(),
+                    candidates.stamp_candidates(candidates.expand_candidates(baskets, top), stamp).collect())
