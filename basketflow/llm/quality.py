@@ -32,6 +32,8 @@ EVEN_TEXTS = 30
 LEAST_DISCOUNT = 0.1
 SLOT_BITS, FILTER_BITS = 22, 26
 CHOICES, MANY = 4, 1 << 20
+#: Characters scored at a time; a worker's memory grows with them.
+SCORED_CHARS = 250_000
 _FACTORS = np.random.default_rng(6).integers(1, 1 << 63, ORDER + 2 + CHOICES, np.uint64) * np.uint64(2) + np.uint64(1)
 _LENGTHS = np.arange(1, ORDER + 1, dtype=np.uint64) * _FACTORS[ORDER]
 
@@ -71,6 +73,13 @@ def window_keys(points: np.ndarray, order: int = ORDER) -> Iterator[np.ndarray]:
         yield total + _LENGTHS[back]
 
 
+def longest_keys(points: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """Keys of the n-grams of length ``order`` only, without holding those of shorter ones."""
+    for keys in window_keys(points, order):
+        pass
+    return keys
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
     """``gram, n`` over every row of ``text``; each task adds up its own rows first."""
 
@@ -80,8 +89,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 points = text_points([text for text in part if text])
                 if len(points) < ORDER:
                     continue
-                *_, keys = window_keys(points)
-                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                _, first, n = np.unique(longest_keys(points), return_index=True, return_counts=True)
                 grams = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(points.astype(np.uint32), ORDER)[first])
                 yield pa.RecordBatch.from_arrays([pa.array(grams.view(f"<U{ORDER}").ravel().tolist(), pa.string()), pa.array(n)], ["gram", "n"])
 
@@ -98,8 +106,7 @@ def gram_key(grams: pa.Array) -> pa.Array:
     for size in np.unique(sizes):
         at = np.flatnonzero(sizes == size)
         points = np.frombuffer("".join(texts[at]).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        *_, found = window_keys(points, int(size))
-        keys[at] = found[::size]
+        keys[at] = longest_keys(points, int(size))[::size]
     return pa.array(keys.view(np.int64))
 
 
@@ -205,7 +212,7 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = sent.value
         for batch in batches:
-            for start, part in in_portions(batch["text"]):
+            for start, part in in_portions(batch["text"], SCORED_CHARS):
                 sizes = np.array([len(text) for text in part]) + len(EDGE)
                 starts = np.cumsum(sizes) - sizes
                 bits, places, rest = np.full(sizes.sum(), base), [], []
@@ -237,6 +244,7 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
     # rare n-grams only, as the frequent ones were looked up
     more = (found.select(*ids, F.explode("rest").alias("key")).join(model.table.select("key", "value"), "key")
             .groupBy(*ids).agg(F.sum("value").alias("more")))
+    sent.destroy()  # executors would hold it until the driver's next collection
     return stored(found.drop("rest").join(more, ids, "left").select(
         *ids, (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "chars"), "surprise")
 

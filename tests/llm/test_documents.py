@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -339,6 +340,16 @@ def test_joined_and_shared_values_agree(docs):
     assert len(shared) > 1 and joined == pytest.approx(shared)
 
 
+def test_keys_of_the_longest_ngrams_take_little_memory():
+    points = np.arange(1_000_000, dtype=np.uint64)
+    tracemalloc.start()
+    keys = quality.longest_keys(points)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(keys) == len(points) - quality.ORDER + 1
+    assert most < 5 * points.nbytes
+
+
 def test_garbled_text_of_other_scripts_is_told_apart(spark):
     # made up for the test: Russian words in sentences, and the same letters shuffled
     words = "мы идём домой через старый парк потом вечером читаем новую книгу вместе".split()
