@@ -31,7 +31,7 @@ QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.998)
 EVEN_TEXTS = 30
 LEAST_DISCOUNT = 0.1
 SLOT_BITS, FILTER_BITS = 22, 26
-CHOICES, MANY = 4, 1 << 20
+CHOICES, MOVES, MANY = 4, 200, 1 << 20
 #: Characters scored at a time; a worker's memory grows with them.
 SCORED_CHARS = 250_000
 _FACTORS = np.random.default_rng(6).integers(1, 1 << 63, ORDER + 2 + CHOICES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,8 +40,9 @@ _LENGTHS = np.arange(1, ORDER + 1, dtype=np.uint64) * _FACTORS[ORDER]
 
 @dataclass
 class Model:
-    """``table``: ``key, value, length, n`` of every n-gram; ``base``: bits of a character
-    of which nothing is known, to which the values of its n-grams are added."""
+    """``table``: ``key, value, seen`` of every n-gram, the last how often the trusted texts
+    hold it; ``base``: bits of a character of which nothing is known, to which the values of
+    its n-grams are added."""
 
     table: DataFrame
     base: float
@@ -130,9 +131,10 @@ def train_model(trusted: DataFrame) -> Model:
     leaves, and a correction for n-grams seen. Unseen ones have no correction and unseen
     contexts leave all, so whatever the table lacks counts zero.
     """
-    counts = [stored(count_grams(trusted), "grams")]
+    counts = [stored(count_grams(trusted).withColumn("seen", F.col("n")), "grams")]
     for _ in range(ORDER - 1):
-        counts.insert(0, stored(counts[0].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")), "grams"))
+        counts.insert(0, stored(counts[0].groupBy(F.expr("substring(gram, 2)").alias("gram"))
+                                .agg(F.count("*").alias("n"), F.sum("seen").alias("seen")), "grams"))
     unseen = 1 / (counts[0].count() + 1)
     base, shorter, values = -float(np.log2(unseen)), None, []
     for k, grams in enumerate(counts, 1):
@@ -144,47 +146,61 @@ def train_model(trusted: DataFrame) -> Model:
         if shorter is not None:
             joined, below = joined.join(shorter, F.expr("substring(gram, 2)") == F.col("short")), F.col("below")
         left = F.col("rest") * below
-        chance = stored(joined.select("gram", "n", left.alias("left"), ((F.col("n") - cut) / F.col("total") + left).alias("p")), "chances")
+        chance = stored(joined.select("gram", "seen", left.alias("left"), ((F.col("n") - cut) / F.col("total") + left).alias("p")), "chances")
         shorter = chance.select(F.col("gram").alias("short"), F.col("p").alias("below"))
-        values.append(chance.select("gram", "n", F.log2(F.col("left") / F.col("p")).alias("value")))
+        values.append(chance.select("gram", "seen", F.log2(F.col("left") / F.col("p")).alias("value")))
         if k == 1:
             base -= float(np.log2((totals.first() or {"rest": 1.0})["rest"]))
         else:
-            values.append(totals.select(F.col("context").alias("gram"), F.lit(0).cast("long").alias("n"), (-F.log2("rest")).alias("value")))
+            values.append(totals.select(F.col("context").alias("gram"), F.lit(0).cast("long").alias("seen"), (-F.log2("rest")).alias("value")))
     table = values[0]
     for more in values[1:]:
         table = table.union(more)
-    table = table.groupBy("gram").agg(F.sum("value").alias("value"), F.max("n").alias("n"))
-    return Model(stored(table.select(gram_key("gram").alias("key"), "value", F.length("gram").alias("length"), "n"), "model"), base)
+    table = table.groupBy("gram").agg(F.sum("value").alias("value"), F.max("seen").alias("seen"))
+    return Model(stored(table.select(gram_key("gram").alias("key"), "value", "seen"), "model"), base)
 
 
-def slot_of(keys: np.ndarray, choice: int, slot_bits: int) -> np.ndarray:
+def slot_of(keys: np.ndarray, choice: int | np.ndarray, slot_bits: int) -> np.ndarray:
     """Where each key may be; it has ``CHOICES`` such slots."""
     return (keys * _FACTORS[ORDER + 2 + choice] >> np.uint64(64 - slot_bits)).astype(np.int64)
 
 
+def fill_slots(keys: np.ndarray, slot_bits: int) -> np.ndarray:
+    """The index of the key in each slot, or -1. A key takes its slot from the one that has
+    it, which moves on to its own next slot, so that nearly all slots can be filled."""
+    held, choice = np.full(1 << slot_bits, -1, np.int32), np.zeros(len(keys), np.int8)
+    left = np.arange(len(keys), dtype=np.int32)
+    for _ in range(MOVES):
+        slot = slot_of(keys[left], choice[left], slot_bits)
+        before = np.unique(held[slot])
+        held[slot] = left
+        left = np.concatenate([left[held[slot] != left], before[before >= 0]])
+        if not len(left):
+            break
+        choice[left] = (choice[left] + 1) % CHOICES
+    return held
+
+
 def share_frequent(model: Model, slot_bits: int) -> Shared:
-    """The shortest and most frequent n-grams, half as many as there are slots at most. An
-    n-gram whose slots are taken by others is left to the join, as are all rarer ones. The
-    filter has two bits for each of these, so that few other keys are joined."""
-    rank = F.col("length") * MANY - F.least("n", F.lit(MANY - 1))
+    """The most frequent n-grams, for seven in eight slots at most. The few for which no slot
+    is found are left to the join, as are all rarer ones. The filter has two bits for each of
+    these, so that few other keys are joined."""
+    rank = -F.least("seen", F.lit(MANY))
     sizes = np.array(sorted(map(tuple, model.table.groupBy(rank.alias("rank")).count().collect())), np.int64).reshape(-1, 2)
-    chosen = sizes[np.cumsum(sizes[:, 1]) <= 1 << slot_bits - 1, 0].max(initial=0)
-    best = model.table.filter(rank <= int(chosen)).select("key", F.col("value").cast("float"), rank.alias("rank")).toArrow().sort_by("rank")
-    left, weights = best["key"].to_numpy().view(np.uint64), best["value"].to_numpy()
-    keys, values = np.zeros(1 << slot_bits, np.uint64), np.zeros(1 << slot_bits, np.float32)
-    for choice in range(CHOICES):
-        slot = slot_of(left, choice, slot_bits)
-        _, first = np.unique(slot, return_index=True)
-        first = first[keys[slot[first]] == 0]
-        keys[slot[first]], values[slot[first]] = left[first], weights[first]
-        left, weights = np.delete(left, first), np.delete(weights, first)
+    chosen = int(sizes[np.cumsum(sizes[:, 1]) <= (7 << slot_bits) // 8, 0].max(initial=-MANY - 1))
+    best = model.table.filter(rank <= chosen).select("key", F.col("value").cast("float")).toArrow()
+    found, weights = best["key"].to_numpy().view(np.uint64), best["value"].to_numpy()
+    held = fill_slots(found, slot_bits)
+    full = held >= 0
+    keys, values = np.zeros(len(held), np.uint64), np.zeros(len(held), np.float32)
+    keys[full], values[full] = found[held[full]], weights[held[full]]
+    left = np.delete(found, held[full])
 
     @F.arrow_udf("array<long>")
     def places(found: pa.Array) -> pa.Array:
         return pa.array(np.stack(filter_places(found.to_numpy(zero_copy_only=False).view(np.uint64)), 1).tolist(), pa.list_(pa.int64()))
 
-    at = model.table.filter(rank > int(chosen)).select(F.explode(places("key")).alias("at"))
+    at = model.table.filter(rank > chosen).select(F.explode(places("key")).alias("at"))
     words = at.groupBy(F.shiftright("at", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(at & 31 as int))")).alias("bits")).toArrow()
     others = np.zeros(1 << FILTER_BITS - 5, np.uint32)
@@ -229,23 +245,29 @@ def surprise(docs: DataFrame, model: Model, slot_bits: int = SLOT_BITS) -> DataF
                     places.append(missed)
                     rest.append(keys[missed])
                 text = np.searchsorted(starts, np.concatenate(places), "right") - 1
-                rest = np.concatenate(rest)[np.argsort(text, kind="stable")].view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(part)))]).astype(np.int32)
+                rest = np.concatenate(rest)
+                order = np.lexsort((rest, text))
+                text, rest = text[order], rest[order]
+                # a text's repeats of an n-gram are one row of the join
+                first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(rest, prepend=rest[:1]) != 0))
+                times = np.diff(first, append=len(rest))
+                ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text[first], minlength=len(part)))]).astype(np.int32))
                 ids = batch.slice(start, len(part))
                 yield pa.RecordBatch.from_arrays(
                     [ids["text_id"], ids["text_check"], pa.array(np.add.reduceat(bits, starts)), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rest))],
-                    ["text_id", "text_check", "bits", "chars", "rest"])
+                     pa.ListArray.from_arrays(ends, pa.array(rest[first].view(np.int64))),
+                     pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))],
+                    ["text_id", "text_check", "bits", "chars", "key", "times"])
 
     texts = for_python(docs).select(F.col("text").cast("string")).filter("text != ''").select("text", *text_id())
     ids = ["text_id", "text_check"]
-    found = stored(texts.mapInArrow(scored, "text_id long, text_check int, bits double, chars long, rest array<long>")
+    found = stored(texts.mapInArrow(scored, "text_id long, text_check int, bits double, chars long, key array<long>, times array<int>")
                    .dropDuplicates(ids), "surprise")
     # rare n-grams only, as the frequent ones were looked up
-    more = (found.select(*ids, F.explode("rest").alias("key")).join(model.table.select("key", "value"), "key")
-            .groupBy(*ids).agg(F.sum("value").alias("more")))
+    more = (found.select(*ids, F.inline(F.arrays_zip("key", "times"))).join(model.table.select("key", "value"), "key")
+            .groupBy(*ids).agg(F.sum(F.col("value") * F.col("times")).alias("more")))
     sent.destroy()  # executors would hold it until the driver's next collection
-    return stored(found.drop("rest").join(more, ids, "left").select(
+    return stored(found.drop("key", "times").join(more, ids, "left").select(
         *ids, (F.col("bits") + F.coalesce("more", F.lit(0.0))).alias("bits"), "chars"), "surprise")
 
 

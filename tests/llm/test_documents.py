@@ -340,6 +340,29 @@ def test_joined_and_shared_values_agree(docs):
     assert len(shared) > 1 and joined == pytest.approx(shared)
 
 
+def test_ngrams_that_fit_the_slots_are_not_joined(docs):
+    """A table that takes most of the slots is looked up whole; no n-gram of it is joined."""
+    model = quality.train_model(docs)
+    n, bits = model.table.count(), 1
+    while 7 << bits < 8 * n:
+        bits += 1
+    extra = (7 << bits) // 8 - n  # made up, to fill up seven in eight slots
+    more = docs.sparkSession.range(1, extra + 1).selectExpr("xxhash64(id) AS key", "0D AS value", "1L AS seen")
+    shared = quality.share_frequent(quality.Model(model.table.unionByName(more), model.base), bits)
+    assert np.count_nonzero(shared.keys) == n + extra
+    assert not shared.others.any()
+
+
+def test_a_text_joins_each_rare_ngram_once(spark, monkeypatch):
+    held, stored = [], quality.stored
+    monkeypatch.setattr(quality, "stored", lambda df, purpose: held.append(stored(df, purpose)) or held[-1])
+    docs = spark.createDataFrame([("word " * 1_000,), ("",), ("no",)], "text string")
+    quality.surprise(docs, quality.train_model(docs), slot_bits=2)
+    sent = next(df for df in held if "times" in df.columns).collect()
+    assert len(sent) == 2 and all(len(r.key) == len(set(r.key)) == len(r.times) < 100 for r in sent)
+    assert max(sum(r.times) for r in sent) > 5_000
+
+
 def test_keys_of_the_longest_ngrams_take_little_memory():
     points = np.arange(1_000_000, dtype=np.uint64)
     tracemalloc.start()
